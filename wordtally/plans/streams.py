@@ -13,12 +13,13 @@ keeps up, the micro-batch that reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.clock import HOUR_US, batch_time_ms, hour_start
+from ..functions.clock import hour_start
 from ..functions.text import decode_utf8
 from ..operators import batches as B
+from ..operators.event_time import watermarked_window_counts
 from ..operators.ledger import resume_positions
 from ..operators.ranking import top_k_with_ties
 from ..operators.store import latest_stored_entries
@@ -143,22 +144,8 @@ def hourly_top_words(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 def event_time_word_count(spark: SparkSession, root: str, delay_ms: int = 600_000) -> DataFrame:
     """Word counts per hour of producer time, behind a 10-minute watermark.
 
-    Batches are minutes of arrival, processed in order. A batch's watermark is
-    the greatest producer time of all earlier batches minus the delay; records
-    at or before it are late and not counted. This is the result the streaming
-    job of ``streaming.stateful.event_time_counts`` reaches when each trigger
-    reads one minute of arrivals, computed here in one pass: the per-batch
-    maximum is a table of one row per minute, and its running maximum a window
-    over that table.
+    The result the streaming job ``streaming.stateful.event_time_counts``
+    reaches when each trigger reads one minute of arrivals, computed in one
+    pass by ``operators.event_time.watermarked_window_counts``.
     """
-    recs = records(spark, root, "value", "timestamp",
-                   batch_time_ms("log_append_time").alias("batch_time"))
-    per_batch = recs.groupBy("batch_time").agg(F.max(F.unix_micros("timestamp")).alias("max_us"))
-    earlier = Window.orderBy("batch_time").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select("batch_time", (F.max("max_us").over(earlier) - delay_ms * 1000).alias("wm_us"))
-    on_time = (recs.join(marks, "batch_time")
-               .where(F.col("wm_us").isNull() | (F.unix_micros("timestamp") > F.col("wm_us"))))
-    windows = on_time.select(
-        F.timestamp_micros(F.unix_micros("timestamp") - F.pmod(F.unix_micros("timestamp"), F.lit(HOUR_US)))
-        .alias("window_start"), "value")
-    return count_words(payload_words(windows, "window_start"), "window_start")
+    return watermarked_window_counts(topic_records(spark, root), delay_ms)

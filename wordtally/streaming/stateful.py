@@ -40,18 +40,23 @@ def running_totals(stream: DataFrame, dedupe: bool = True) -> DataFrame:
                                      F.max("batch_time").alias("last_batch_time"))
 
 
-def event_time_counts(stream: DataFrame, delay: str = "10 minutes", window: str = "1 hour",
-                      dedupe: bool = True) -> DataFrame:
+def event_time_counts(stream: DataFrame, delay: str = "10 minutes", window: str = "1 hour") -> DataFrame:
     """Streaming word counts per event-time window behind a watermark.
 
     Records at or before the watermark (the greatest producer time seen in
-    earlier batches minus ``delay``) are late and dropped; a window's row is
-    emitted once, when the watermark passes its end. The de-duplication keys
-    include the event time, so its state is evicted with the watermark.
+    earlier batches minus ``delay``) are late and dropped one by one: the
+    de-duplication on record id and event time drops them, where the windowed
+    aggregation alone would keep a late record whose window is still open. Its
+    keys include the event time, so its state is evicted with the watermark. In
+    append mode a window's row is emitted once, when the watermark passes its end.
+
+    Spark filters late rows with the watermark of the previous micro-batch
+    (the one stateful operators chained in one query agree on), so a row
+    becomes late one batch after the batch that raised the watermark past it.
+    ``operators.event_time.watermarked_window_counts`` is the one-pass result
+    without that lag.
     """
-    recs = stream.withWatermark("timestamp", delay)
-    if dedupe:
-        recs = recs.dropDuplicates([*RECORD_ID, "timestamp"])
+    recs = stream.withWatermark("timestamp", delay).dropDuplicates([*RECORD_ID, "timestamp"])
     words = recs.select("timestamp", F.explode(ascii_words(decode_utf8("value"))).alias("word"))
     counts = words.groupBy(F.window("timestamp", window), "word").agg(F.count(F.lit(1)).alias("count"))
     return counts.select(F.col("window.start").alias("window_start"), "word", "count")
