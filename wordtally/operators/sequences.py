@@ -14,17 +14,22 @@ from pyspark.sql import functions as F
 
 
 def successive_pairs(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
-                     carry: list[str] = ()) -> DataFrame:
+                     carry: list[str] = (), distinct_rows: bool = False) -> DataFrame:
     """One row per row after the first of its group, with its predecessor.
 
     Output columns: ``keys``, ``prev`` and ``cur``, structs of the ``order``
     columns followed by the ``carry`` columns. ``order`` must be unique within
-    a group.
+    a group. With ``distinct_rows`` repeated input rows count once; the rows are
+    then hash-partitioned by group and bucket before the distinct, so the
+    distinct and the window share one shuffle.
     """
     fields = [*order, *carry]
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = (df.withColumn("_bucket", bucket)
+    placed = df.select(*keys, *fields).withColumn("_bucket", bucket)
+    if distinct_rows:
+        placed = placed.repartition(*keys, "_bucket").distinct()
+    rows = (placed
             .withColumn("_row", F.struct(*[F.col(c) for c in fields]))
             .withColumn("_prev", F.lag("_row").over(in_bucket))
             .withColumn("_rn", F.row_number().over(in_bucket))

@@ -70,10 +70,10 @@ def ledger_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Holes and overlaps between successive stored ranges of each partition."""
-    ranges = L.ledger_ranges(_checkpoints(spark, root))
-    pairs = successive_pairs(ranges, ["topic", "partition"],
+    elements = L.range_elements(_checkpoints(spark, root))
+    pairs = successive_pairs(elements, ["topic", "partition"],
                              ["batch_time", "from_offset", "until_offset"],
-                             F.floor(F.col("batch_time") / GAP_BUCKET_MS))
+                             F.floor(F.col("batch_time") / GAP_BUCKET_MS), distinct_rows=True)
     out = pairs.select("topic", "partition",
                        F.col("cur.batch_time").alias("batch_time"),
                        F.col("prev.until_offset").alias("prev_until"),

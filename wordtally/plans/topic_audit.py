@@ -87,9 +87,9 @@ def mirror_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def offset_holes(spark: SparkSession, root: str) -> DataFrame:
     """Gaps between successive retained offsets of each partition."""
-    offsets = records(spark, root)
+    offsets = topic_records(spark, root).select(*RECORD_ID)
     pairs = successive_pairs(offsets, ["topic", "partition"], ["offset"],
-                             F.floor(F.col("offset") / HOLE_BUCKET_OFFSETS))
+                             F.floor(F.col("offset") / HOLE_BUCKET_OFFSETS), distinct_rows=True)
     return (pairs.select("topic", "partition", F.col("prev.offset").alias("after_offset"),
                          (F.col("cur.offset") - F.col("prev.offset") - 1).alias("missing"))
             .where(F.col("missing") > 0))
@@ -109,19 +109,26 @@ def topic_partition_skew(spark: SparkSession, root: str) -> DataFrame:
 def key_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per message key: records, topics, word occurrences and active time range.
 
-    Grouping by key is skew-safe: every aggregate is computed partially per task
-    before the shuffle, so a hot key costs one row per task.
+    Aggregated in two steps, first per key and topic, then per key, so the
+    distinct topics are counted without expanding every row. Both steps
+    aggregate partially per task before their shuffle, so a hot key costs a
+    few rows per task.
     """
     recs = records(spark, root, "key", "value", "log_append_time")
     per_record = recs.select(decode_utf8("key").alias("key"), "topic",
                              word_occurrences(decode_utf8("value")).alias("n_words"),
                              "log_append_time")
-    return per_record.groupBy("key").agg(
+    per_topic = per_record.groupBy("key", "topic").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_distinct("topic").alias("topics"),
-        F.sum("n_words").cast("bigint").alias("words"),
+        F.sum("n_words").alias("words"),
         F.min("log_append_time").alias("first_append"),
         F.max("log_append_time").alias("last_append"))
+    return per_topic.groupBy("key").agg(
+        F.sum("records").alias("records"),
+        F.count(F.lit(1)).alias("topics"),
+        F.sum("words").cast("bigint").alias("words"),
+        F.min("first_append").alias("first_append"),
+        F.max("last_append").alias("last_append"))
 
 
 def payload_stats(spark: SparkSession, root: str) -> DataFrame:
