@@ -42,23 +42,32 @@ def varint_hex(value: Column | str) -> Column:
     head = groups.substr(F.lit(1), n * 2 - 2)
     last_high = F.translate(groups.substr(n * 2 - 1, F.lit(1)), "89ABCDEF", "01234567")
     last_low = groups.substr(n * 2, F.lit(1))
-    return F.when(v.isNotNull(), F.concat(head, last_high, last_low))
+    # Most lengths and counts fit one byte; only the others build the groups.
+    one_byte = F.lpad(F.hex(v), 2, "0")
+    return (F.when((v >= 0) & (v < 128), one_byte)
+            .when(v.isNotNull(), F.concat(head, last_high, last_low)))
 
 
-def protobuf_hex(word: Column | str, count: Column | str) -> Column:
-    """Upper-case hex of the record's protobuf bytes; a null field is omitted."""
+def varint_bytes(value: Column | str) -> Column:
+    """The protobuf varint of an integer column, as bytes."""
+    return F.unhex(varint_hex(value))
+
+
+def protobuf_bytes(word: Column | str, count: Column | str) -> Column:
+    """The record's protobuf bytes, with no length prefix; a null field is omitted."""
     w = _col(word)
     c = _col(count)
-    word_part = F.when(w.isNull(), F.lit("")).otherwise(
-        F.concat(F.lit(WORD_TAG_HEX), varint_hex(F.octet_length(w)), F.hex(w.cast("binary"))))
-    count_part = F.when(c.isNull(), F.lit("")).otherwise(
-        F.concat(F.lit(COUNT_TAG_HEX), varint_hex(c.cast("int"))))
+    nothing = F.lit(b"")
+    word_part = F.when(w.isNull(), nothing).otherwise(
+        F.concat(F.lit(bytes.fromhex(WORD_TAG_HEX)), varint_bytes(F.octet_length(w)), w.cast("binary")))
+    count_part = F.when(c.isNull(), nothing).otherwise(
+        F.concat(F.lit(bytes.fromhex(COUNT_TAG_HEX)), varint_bytes(c.cast("int"))))
     return F.concat(word_part, count_part)
 
 
-def protobuf_bytes(word: Column | str, count: Column | str) -> Column:
-    """The record's protobuf bytes, with no length prefix."""
-    return F.unhex(protobuf_hex(word, count))
+def protobuf_hex(word: Column | str, count: Column | str) -> Column:
+    """Upper-case hex of the record's protobuf bytes."""
+    return F.hex(protobuf_bytes(word, count))
 
 
 def record_json(word: Column | str, count: Column | str) -> Column:
