@@ -463,3 +463,22 @@ def file_stream_word_store(root: str) -> pd.DataFrame:
         for w, n in c.items():
             state[w] = (n, path)
     return pd.DataFrame([(w, n, p) for w, (n, p) in state.items()], columns=["word", "count", "path"])
+
+
+def topic_source(root: str) -> pd.DataFrame:
+    topics = load(root, "topics")
+    d = decode_payload(root)
+    return d[d.topic.isin(set(topics[topics.subscribed].topic))]
+
+
+def topic_source_resume(root: str) -> pd.DataFrame:
+    pos = {(t, p): o for t, p, o in resume_offsets(root).itertuples(index=False)}
+    d = decode_payload(root)
+    keep = [pos.get((t, p)) is None or o >= pos[(t, p)] for t, p, o in zip(d.topic, d.partition, d.offset)]
+    return d[keep]
+
+
+def committed_range_lines(root: str) -> pd.DataFrame:
+    r = committed_ranges(root)
+    return pd.DataFrame({"line": [f"{t}:{p}:{f}:{u}" for t, p, f, u in
+                                  zip(r.topic, r.partition, r.from_offset, r.until_offset)]})

@@ -27,6 +27,9 @@ CASES = {
     "offset_ledger_json": (ledger.offset_ledger_json, brute.offset_ledger_json),
     "consumer_lag": (ledger.consumer_lag, brute.consumer_lag),
     "offset_lines_import": (ledger.offset_lines_import, brute.offset_lines_import),
+    "committed_range_lines": (ledger.committed_range_lines, brute.committed_range_lines),
+    "topic_source_resume": (ledger.topic_source_resume, brute.topic_source_resume),
+    "topic_source": (streams.topic_source, brute.topic_source),
     "keyed_upsert": (store.keyed_upsert, brute.keyed_upsert),
     "store_record_check": (store.store_record_check, brute.store_record_check),
     "file_word_store": (files.file_word_store, brute.file_word_store),

@@ -1,0 +1,26 @@
+"""Broadcasting behind a size check.
+
+Tables such as resume positions, commit markers or the partition list have one
+row per topic or topic partition, so they are small in practice; but they are
+derived from stored data, so their size is checked before they are broadcast.
+Beyond the bound the join falls back to a shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a side that may be broadcast: about 40 MB at the widest row used here.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows and returns one number to
+    the driver, so it stays cheap whatever the size of ``df``.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

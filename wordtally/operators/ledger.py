@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.offsets import parse_ranges, usable_ranges
+from .joins import broadcast_if_small
 
 RANGE_COLUMNS = ["batch_time", "topic", "partition", "from_offset", "until_offset"]
 
@@ -56,8 +57,8 @@ def commit_markers(commit_log: DataFrame) -> DataFrame:
 def _elements_with_marker(checkpoints: DataFrame, commit_log: DataFrame) -> DataFrame:
     markers = commit_markers(commit_log).select(F.col("topic").alias("row_topic"),
                                                 F.col("batch_time").alias("marker"))
-    # One row per topic: the marker table is bounded by the topic list.
-    return range_elements(checkpoints).join(F.broadcast(markers), "row_topic")
+    # One row per topic: broadcast when small.
+    return range_elements(checkpoints).join(broadcast_if_small(markers), "row_topic")
 
 
 def committed_ranges(checkpoints: DataFrame, commit_log: DataFrame) -> DataFrame:
@@ -106,8 +107,9 @@ def ledger_json(recs: DataFrame) -> DataFrame:
     batches = recs.select("batch_time").distinct()
     partitions = recs.groupBy("topic", "partition").agg(F.min("offset").alias("least"))
     # The ledger names each topic partition in each batch, so its size is
-    # batches x partitions by definition. The partition list is topic
-    # configuration (one row per topic partition), so it is broadcast.
+    # batches x partitions by definition. The partition list has one row per
+    # topic partition, bounded by what a broker cluster can hold (some
+    # hundred thousand partitions), so it is broadcast.
     grid = batches.crossJoin(F.broadcast(partitions))
     filled = grid.join(active, ["batch_time", "topic", "partition"], "left")
     # One row per batch in each window partition: bounded by the batch count.

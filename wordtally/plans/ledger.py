@@ -9,6 +9,7 @@ from ..functions.clock import batch_time_ms
 from ..functions.offsets import EARLIEST, offset_line_fields, range_line
 from ..functions.text import decode_utf8
 from ..operators import ledger as L
+from ..operators.joins import broadcast_if_small
 from ..operators.sequences import successive_pairs
 from ..sources.tables import CHECKPOINTS, COMMIT_LOG, OFFSET_LINES, TOPICS, read_table
 from ..sources.topics import distinct_records, from_positions, records, topic_records
@@ -110,7 +111,7 @@ def uncommitted_batches(spark: SparkSession, root: str) -> DataFrame:
     commits = _commit_log(spark, root).select("topic", "batch_time").distinct()
     markers = L.commit_markers(_commit_log(spark, root)).withColumnRenamed("batch_time", "marker")
     open_batches = ck.join(commits, ["topic", "batch_time"], "left_anti")
-    return (open_batches.join(F.broadcast(markers), "topic", "left")
+    return (open_batches.join(broadcast_if_small(markers), "topic", "left")
             .select("topic", "batch_time",
                     (F.col("marker").isNull() | (F.col("batch_time") > F.col("marker"))).alias("after_marker")))
 
@@ -124,7 +125,7 @@ def starting_offsets_json(spark: SparkSession, root: str) -> DataFrame:
     """
     subscribed = read_table(spark, root, TOPICS).where(F.col("subscribed")).select("topic")
     parts = (topic_records(spark, root).select("topic", "partition").distinct()
-             .join(F.broadcast(subscribed), "topic", "left_semi"))
+             .join(broadcast_if_small(subscribed), "topic", "left_semi"))
     positions = resume_offsets(spark, root)
     named = (parts.join(positions, ["topic", "partition"], "left")
              .select("topic", "partition", F.coalesce("offset", F.lit(EARLIEST)).alias("offset")))
@@ -143,8 +144,8 @@ def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
     """Per topic partition: log end, saved position and records still to read."""
     positions = resume_offsets(spark, root).withColumnRenamed("offset", "position")
     recs = records(spark, root)
-    # One position per topic partition: a bounded side, broadcast to the records.
-    joined = recs.join(F.broadcast(positions), ["topic", "partition"], "left")
+    # One position per topic partition: broadcast to the records when small.
+    joined = recs.join(broadcast_if_small(positions), ["topic", "partition"], "left")
     unread = F.col("position").isNull() | (F.col("offset") >= F.col("position"))
     return joined.groupBy("topic", "partition").agg(
         (F.max("offset") + 1).alias("log_end"),

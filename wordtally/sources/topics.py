@@ -14,6 +14,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import broadcast_if_small
 from .tables import TOPIC_RECORD_SCHEMA, TOPIC_RECORDS, TOPICS, read_table, table_path
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -119,10 +120,10 @@ def from_positions(records_df: DataFrame, positions: DataFrame) -> DataFrame:
 
     ``positions`` holds one row per (topic, partition, offset); partitions
     without a row are read from their first record. The positions table has one
-    row per topic partition, a size fixed by the topic configuration, so it is
-    broadcast and the records are filtered where they are read, without a shuffle.
+    row per topic partition; when it is small (checked) it is broadcast, and the
+    records are filtered where they are read, without a shuffle.
     """
     pos = positions.select("topic", "partition", F.col("offset").alias("_start"))
-    joined = records_df.join(F.broadcast(pos), ["topic", "partition"], "left")
+    joined = records_df.join(broadcast_if_small(pos), ["topic", "partition"], "left")
     return (joined.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start")))
             .drop("_start"))
