@@ -203,3 +203,20 @@ def test_per_batch_job_keeps_the_latest_write_of_a_batch(spark, scratch):
     job.handle(raw, 0)
     job.handle(records(spark, [("t", 0, 1, "b", 1, 1)]), 1)
     assert {(r.word, r["count"]) for r in job.result(spark).collect()} == {("b", 1)}
+
+
+def test_compaction_keeps_the_store_and_prunes_reads(spark, scratch):
+    inbox = os.path.join(scratch, "inbox")
+    stage(spark, inbox, [("t", 0, 1, "a b c", 1, 1)])
+    stage(spark, inbox, [("t", 0, 2, "a a", 2, 2)])
+    stage(spark, inbox, [("t", 0, 3, "b", 3, 3)])
+    plain = WordStoreJob(os.path.join(scratch, "plain"))
+    plain.run_available(landed(spark, inbox))
+    compacted = WordStoreJob(os.path.join(scratch, "compacted"), compact_every=2)
+    compacted.run_available(landed(spark, inbox))
+    assert compacted.snapshots.max_epoch(spark) == 1
+    assert entries(spark, compacted) == entries(spark, plain) == {
+        "a": (2, MIN2), "b": (1, MIN3), "c": (1, MIN1)}
+    # A replay of the compacting batch rewrites the same snapshot.
+    compacted.compact(spark, 1)
+    assert entries(spark, compacted) == entries(spark, plain)

@@ -18,7 +18,7 @@ per word, the count of the latest batch that held it (not a running total).
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,10 +55,11 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
-def store_rows(entries: DataFrame, src: int) -> DataFrame:
+def store_rows(entries: DataFrame, src: int | Column) -> DataFrame:
     """Store rows of ``word, count, batch_time`` entries, with both encodings."""
     count = F.col("count").cast("int")
-    return entries.select("word", count.alias("count"), "batch_time", F.lit(src).alias("src"),
+    source = F.lit(src) if isinstance(src, int) else src
+    return entries.select("word", count.alias("count"), "batch_time", source.cast("int").alias("src"),
                           protobuf_bytes("word", count).alias("record"),
                           record_json("word", count).alias("record_json"))
 
@@ -69,13 +70,20 @@ class WordStoreJob:
     ``epoch_base`` is added to Spark's batch id. A job resumed from the ledger
     with a fresh checkpoint starts a new base above every stored epoch, so its
     batches never overwrite earlier ones.
+
+    With ``compact_every``, every that many epochs the store's entries up to
+    the epoch are folded into a snapshot holding each word's winning entry;
+    reads then scan the newest snapshot and the epochs after it only, so the
+    cost of a read follows the vocabulary, not the length of the history.
     """
 
-    def __init__(self, work_dir: str, epoch_base: int = 0):
+    def __init__(self, work_dir: str, epoch_base: int = 0, compact_every: int | None = None):
         self.work_dir = work_dir.rstrip("/")
         self.epoch_base = epoch_base
+        self.compact_every = compact_every
         self.ledger = EpochTable(f"{self.work_dir}/ledger", LEDGER_SCHEMA)
         self.store = EpochTable(f"{self.work_dir}/store", STORE_SCHEMA)
+        self.snapshots = EpochTable(f"{self.work_dir}/snapshots", STORE_SCHEMA)
         self.commits = EpochTable(f"{self.work_dir}/commits", COMMIT_SCHEMA)
         self.checkpoint = f"{self.work_dir}/checkpoint-{epoch_base}"
 
@@ -97,6 +105,8 @@ class WordStoreJob:
             self.commits.write(commits, epoch)
         finally:
             recs.unpersist()
+        if self.compact_every and (epoch + 1) % self.compact_every == 0:
+            self.compact(batch.sparkSession, epoch)
 
     def start(self, stream: DataFrame, available_now: bool = False, interval: str = DEFAULT_INTERVAL):
         """Start the job on a stream of topic records."""
@@ -107,18 +117,43 @@ class WordStoreJob:
         """Process everything available now, then stop."""
         run_to_end(self.start(stream, available_now=True))
 
-    def current_entries(self, spark: SparkSession) -> DataFrame:
-        """The store now: per word, the entry of its latest batch (``word, count, batch_time``).
+    def _live_rows(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The newest snapshot and the store epochs after it (up to ``upto``)."""
+        rows = self.store.read(spark)
+        if upto is not None:
+            rows = rows.where(F.col("epoch") <= upto)
+        snapshot_epoch = self.snapshots.max_epoch(spark)
+        if snapshot_epoch is None:
+            return rows.drop("epoch")
+        snapshot = self.snapshots.read(spark).where(F.col("epoch") == snapshot_epoch)
+        return rows.where(F.col("epoch") > snapshot_epoch).drop("epoch").unionByName(snapshot.drop("epoch"))
+
+    @staticmethod
+    def _winning_entries(rows: DataFrame) -> DataFrame:
+        """Per word, the entry of its latest batch: ``word, count, batch_time, src``.
 
         Entries of one word and batch from different micro-batches add up; a new
         entry beats a loaded one of equal batch time.
         """
-        rows = self.store.read(spark)
         per_batch = rows.groupBy("word", "batch_time", "src").agg(
             F.sum(F.col("count").cast("bigint")).alias("count"))
         best = per_batch.groupBy("word").agg(
-            F.max_by(F.struct("count", "batch_time"), F.struct("batch_time", "src")).alias("e"))
-        return best.select("word", F.col("e.count").cast("int").alias("count"), F.col("e.batch_time"))
+            F.max_by(F.struct("count", "batch_time", "src"), F.struct("batch_time", "src")).alias("e"))
+        return best.select("word", F.col("e.count").alias("count"), F.col("e.batch_time"), F.col("e.src"))
+
+    def current_entries(self, spark: SparkSession) -> DataFrame:
+        """The store now: per word, the entry of its latest batch (``word, count, batch_time``)."""
+        best = self._winning_entries(self._live_rows(spark))
+        return best.select("word", F.col("count").cast("int").alias("count"), "batch_time")
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Fold the store up to epoch ``upto`` into a snapshot written as epoch ``upto``.
+
+        Rewriting the same snapshot gives the same rows, so a replayed batch
+        that compacts again changes nothing.
+        """
+        best = self._winning_entries(self._live_rows(spark, upto))
+        self.snapshots.write(store_rows(best, F.col("src")), upto)
 
     def current_records(self, spark: SparkSession, key_root: str = "./output",
                         name: str = "word") -> DataFrame:
