@@ -56,6 +56,7 @@ def test_words_are_ascii_letter_digit_runs(spark):
     assert got == ["The", "the", "caf", "a", "b", "3", "14", "u00e9", "k", "1", "x"]
 
 
+# Byte strings made up for the test, most of them deliberately ill-formed UTF-8.
 @pytest.mark.parametrize("raw", [
     b"a\xffb", b"\xf0\x9f\x98", b"\xf0\x9f\x98a", b"\xc0\xaf", b"\xed\xa0\x80", b"\xf4\x90\x80\x80",
     b"\xe2\x82", b"\xe2\x82\xac", b"\xef\xbb\xbfhi\r\n", b"", b"x\x80\x80y", b"\xe0\x80\xaf", b"\tok  ",

@@ -153,8 +153,12 @@ def word_store_entries(lines: DataFrame, folder: str = "folder", name: str = "re
 
 
 def write_word_store(entries: DataFrame, out_dir: str) -> None:
-    """Write the entries as a keyed table; Spark creates the folder if missing."""
-    entries.write.mode("overwrite").parquet(out_dir)
+    """Write the entries as a keyed table into a new folder.
+
+    Spark creates the folder if missing; an existing folder is an error, so a
+    caller's data is never replaced.
+    """
+    entries.write.mode("errorifexists").parquet(out_dir)
 
 
 def file_word_store(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

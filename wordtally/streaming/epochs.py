@@ -28,7 +28,11 @@ class EpochTable:
         self.schema = schema
 
     def write(self, df: DataFrame, epoch: int) -> None:
-        """Replace epoch ``epoch`` with ``df``; a failure fails the batch."""
+        """Replace epoch ``epoch`` with ``df``; a failure fails the batch.
+
+        Only the epoch's own folder, written by this table for the same batch,
+        is replaced; nothing else under the table's path is touched.
+        """
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/epoch={epoch}")
 
     def read(self, spark: SparkSession) -> DataFrame:
