@@ -33,6 +33,15 @@ def batch_word_counts(words: DataFrame) -> DataFrame:
     return words.groupBy("batch_time", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def entry_order(batch_time: str = "batch_time", src: str = "src"):
+    """One long that orders entries by batch time, then source (new after stored).
+
+    Packing the pair keeps the aggregation buffers fixed-width, so the merge
+    runs as a hash aggregation rather than a sort-based one.
+    """
+    return F.col(batch_time) * 2 + F.col(src)
+
+
 def merge_entries(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Current entry per word from stored entries and new per-batch counts.
 
@@ -42,9 +51,11 @@ def merge_entries(stored: DataFrame, new: DataFrame) -> DataFrame:
     """
     candidates = (stored.select("word", "count", "batch_time", F.lit(STORED).alias("src"))
                   .unionByName(new.select("word", "count", "batch_time", F.lit(NEW).alias("src"))))
-    best = candidates.groupBy("word").agg(
-        F.max_by(F.struct("count", "batch_time"), F.struct("batch_time", "src")).alias("e"))
-    return best.select("word", F.col("e.count").cast("int").alias("count"), F.col("e.batch_time"))
+    best = (candidates.withColumn("_order", entry_order())
+            .groupBy("word").agg(F.max_by("count", "_order").alias("count"),
+                                 F.max("_order").alias("_order")))
+    return best.select("word", F.col("count").cast("int").alias("count"),
+                       F.shiftright("_order", 1).alias("batch_time"))
 
 
 def with_record_encodings(entries: DataFrame, key_root: str = "./output", name: str = "word") -> DataFrame:

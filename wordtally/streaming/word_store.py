@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from ..functions.clock import batch_time_ms
 from ..functions.records import protobuf_bytes, record_json
 from ..operators.ledger import ranges_of_records
-from ..operators.store import NEW, STORED, batch_word_counts, with_record_encodings
+from ..operators.store import NEW, STORED, batch_word_counts, entry_order, with_record_encodings
 from ..operators.words import payload_words
 from ..sources.topics import distinct_records
 from .epochs import EpochTable
@@ -137,9 +137,12 @@ class WordStoreJob:
         """
         per_batch = rows.groupBy("word", "batch_time", "src").agg(
             F.sum(F.col("count").cast("bigint")).alias("count"))
-        best = per_batch.groupBy("word").agg(
-            F.max_by(F.struct("count", "batch_time", "src"), F.struct("batch_time", "src")).alias("e"))
-        return best.select("word", F.col("e.count").alias("count"), F.col("e.batch_time"), F.col("e.src"))
+        best = (per_batch.withColumn("_order", entry_order())
+                .groupBy("word").agg(F.max_by("count", "_order").alias("count"),
+                                     F.max("_order").alias("_order")))
+        return best.select("word", "count",
+                           F.shiftright("_order", 1).alias("batch_time"),
+                           F.col("_order").bitwiseAND(1).cast("int").alias("src"))
 
     def current_entries(self, spark: SparkSession) -> DataFrame:
         """The store now: per word, the entry of its latest batch (``word, count, batch_time``)."""
