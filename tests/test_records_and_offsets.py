@@ -6,7 +6,7 @@ import pytest
 
 from wordtally.functions.offsets import offset_line_fields, range_line
 from wordtally.functions.records import (json_key, legacy_record_json, protobuf_bytes, protobuf_hex,
-                                         record_json, record_key)
+                                         record_json, record_key, to_int32)
 from wordtally.operators.ledger import (commit_markers, committed_ranges, ledger_json, ledger_ranges,
                                         quarantine_reasons, resume_positions)
 
@@ -37,10 +37,19 @@ def test_json_layouts_and_keys(spark):
     assert (row.k, row.jk, row.bare) == ("./output/word_afa", "./output/word_afa.txt", "word_afa")
 
 
-def test_count_beyond_32_bits_fails(spark):
-    df = spark.createDataFrame([("a", 3_000_000_000)], "w string, c bigint")
-    with pytest.raises(Exception):
-        df.select(df.c.cast("int")).collect()
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_count_beyond_32_bits_fails_whatever_the_ansi_setting(spark, ansi):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        df = spark.createDataFrame([("a", 2_147_483_647), ("b", 3_000_000_000)], "w string, c bigint")
+        assert df.where("c < 3000000000").select(to_int32("c").alias("c")).first().c == 2_147_483_647
+        with pytest.raises(Exception, match="32 bits"):
+            df.select(to_int32("c")).collect()
+        with pytest.raises(Exception, match="32 bits"):
+            df.select(protobuf_hex("w", "c")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
 
 
 @pytest.mark.parametrize("line,topic,partition,offset", [

@@ -24,6 +24,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+INT32_MAX = 2_147_483_647
+
+
+def to_int32(count: Column | str) -> Column:
+    """A count as the record's 32-bit integer; a larger count fails the job.
+
+    The check does not rely on ANSI casts, so a count never wraps whatever the
+    session's settings.
+    """
+    c = _col(count)
+    return (F.when(c > INT32_MAX, F.raise_error(F.concat(F.lit("count exceeds 32 bits: "), c.cast("string"))))
+            .otherwise(c).cast("int"))
+
+
 def varint_hex(value: Column | str) -> Column:
     """Upper-case hex of the protobuf varint of an integer column.
 
@@ -61,7 +75,7 @@ def protobuf_bytes(word: Column | str, count: Column | str) -> Column:
     word_part = F.when(w.isNull(), nothing).otherwise(
         F.concat(F.lit(bytes.fromhex(WORD_TAG_HEX)), varint_bytes(F.octet_length(w)), w.cast("binary")))
     count_part = F.when(c.isNull(), nothing).otherwise(
-        F.concat(F.lit(bytes.fromhex(COUNT_TAG_HEX)), varint_bytes(c.cast("int"))))
+        F.concat(F.lit(bytes.fromhex(COUNT_TAG_HEX)), varint_bytes(to_int32(c))))
     return F.concat(word_part, count_part)
 
 
@@ -82,7 +96,7 @@ def legacy_record_json(word: Column | str, count: Column | str) -> Column:
     length; the field order and the empty ``unknownFields`` object are fixed.
     """
     w = _col(word)
-    c = _col(count).cast("int")
+    c = to_int32(count)
     size = F.octet_length(protobuf_bytes(w, c))
     # JSON string literal of the word: to_json of {"v": word} without its 5-char
     # head '{"v":' and its closing brace.

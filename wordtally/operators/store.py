@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.records import protobuf_hex, record_json, record_key
+from ..functions.records import protobuf_hex, record_json, record_key, to_int32
 
 # Priority of an entry among equal batch times: a new entry beats a stored one.
 STORED, NEW = 0, 1
@@ -54,7 +54,7 @@ def merge_entries(stored: DataFrame, new: DataFrame) -> DataFrame:
     best = (candidates.withColumn("_order", entry_order())
             .groupBy("word").agg(F.max_by("count", "_order").alias("count"),
                                  F.max("_order").alias("_order")))
-    return best.select("word", F.col("count").cast("int").alias("count"),
+    return best.select("word", to_int32("count").alias("count"),
                        F.shiftright("_order", 1).alias("batch_time"))
 
 

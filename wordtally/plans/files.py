@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.records import json_key, protobuf_bytes, record_json, record_key
+from ..functions.records import json_key, protobuf_bytes, record_json, record_key, to_int32
 from ..functions.text import (contains_keyword, normalize_ascii, split_at_spaces,
                               strip_one_cr, word_occurrences)
 from ..operators.words import count_words, explode_words
@@ -143,7 +143,7 @@ def word_store_entries(lines: DataFrame, folder: str = "folder", name: str = "re
     wrapping.
     """
     counts = count_words(explode_words(lines, "line"))
-    recs = counts.select("word", F.col("count").cast("int").alias("count"))
+    recs = counts.select("word", to_int32("count").alias("count"))
     return recs.select(
         "word", "count",
         record_key("word", folder, name).alias("record_key"),

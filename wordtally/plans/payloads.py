@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.clock import utc_date
 from ..functions.records import (json_key, legacy_record_json, protobuf_hex, record_json,
-                                 record_key)
+                                 record_key, to_int32)
 from ..functions.text import ascii_words, decode_utf8
 from ..operators.ranking import top_k_with_ties
 from ..operators.words import count_words, initial_stats, payload_words
@@ -194,7 +194,7 @@ def token_count_quantiles(spark: SparkSession, root: str, accuracy: int = 10000)
 
 def word_records(spark: SparkSession, root: str) -> DataFrame:
     """Word counts as typed store records; a count beyond 32 bits fails the job."""
-    return word_count(spark, root).select("word", F.col("count").cast("int").alias("count"))
+    return word_count(spark, root).select("word", to_int32("count").alias("count"))
 
 
 def protobuf_export(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.clock import batch_time_ms
-from ..functions.records import protobuf_bytes, record_json
+from ..functions.records import protobuf_bytes, record_json, to_int32
 from ..operators.ledger import ranges_of_records
 from ..operators.store import NEW, STORED, batch_word_counts, entry_order, with_record_encodings
 from ..operators.words import payload_words
@@ -57,7 +57,7 @@ COMMIT_SCHEMA = T.StructType([
 
 def store_rows(entries: DataFrame, src: int | Column) -> DataFrame:
     """Store rows of ``word, count, batch_time`` entries, with both encodings."""
-    count = F.col("count").cast("int")
+    count = to_int32("count")
     source = F.lit(src) if isinstance(src, int) else src
     return entries.select("word", count.alias("count"), "batch_time", source.cast("int").alias("src"),
                           protobuf_bytes("word", count).alias("record"),
@@ -147,7 +147,7 @@ class WordStoreJob:
     def current_entries(self, spark: SparkSession) -> DataFrame:
         """The store now: per word, the entry of its latest batch (``word, count, batch_time``)."""
         best = self._winning_entries(self._live_rows(spark))
-        return best.select("word", F.col("count").cast("int").alias("count"), "batch_time")
+        return best.select("word", to_int32("count").alias("count"), "batch_time")
 
     def compact(self, spark: SparkSession, upto: int) -> None:
         """Fold the store up to epoch ``upto`` into a snapshot written as epoch ``upto``.
