@@ -5,14 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from wordtally.session import build_session
 
-TABLES = ["topic_records", "file_lines", "checkpoints", "commit_log", "offset_lines",
-          "stored_words", "topics"]
-
 
 def data_dir() -> str:
     """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
@@ -42,14 +38,6 @@ def odd() -> str:
     return os.path.join(data_dir(), "odd")
 
 
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{root}/{t}.parquet'")
-    return con
-
-
 @pytest.fixture
 def scratch():
     """A new scratch folder per test."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from conftest import duck
+from duck_views import duck
 from wordtally.plans import files, ledger, payloads, store, streams, topic_audit
 
 ORACLES = {
