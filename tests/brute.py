@@ -482,3 +482,18 @@ def committed_range_lines(root: str) -> pd.DataFrame:
     r = committed_ranges(root)
     return pd.DataFrame({"line": [f"{t}:{p}:{f}:{u}" for t, p, f, u in
                                   zip(r.topic, r.partition, r.from_offset, r.until_offset)]})
+
+
+def ledger_coverage(root: str) -> pd.DataFrame:
+    m = markers(root)
+    committed = {e for bt, topic, e in _row_elements(root) if topic in m and bt <= m[topic] and e[2] < e[3]}
+    r = records(root)
+    out = []
+    for t, p, position in resume_offsets(root).itertuples(index=False):
+        offsets = r[(r.topic == t) & (r.partition == p) & (r.offset < position)].offset
+        spans = [(f, u) for tt, pp, f, u in committed if (tt, pp) == (t, p)]
+        lost = [o for o in offsets if not any(f <= o < u for f, u in spans)]
+        out.append((t, p, position, len(offsets), len(lost), min(lost) if lost else None,
+                    max(lost) if lost else None))
+    return pd.DataFrame(out, columns=["topic", "partition", "position", "records_below", "uncovered",
+                                      "first_uncovered", "last_uncovered"])

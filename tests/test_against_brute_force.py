@@ -28,6 +28,7 @@ CASES = {
     "consumer_lag": (ledger.consumer_lag, brute.consumer_lag),
     "offset_lines_import": (ledger.offset_lines_import, brute.offset_lines_import),
     "committed_range_lines": (ledger.committed_range_lines, brute.committed_range_lines),
+    "ledger_coverage": (ledger.ledger_coverage, brute.ledger_coverage),
     "topic_source_resume": (ledger.topic_source_resume, brute.topic_source_resume),
     "topic_source": (streams.topic_source, brute.topic_source),
     "keyed_upsert": (store.keyed_upsert, brute.keyed_upsert),

@@ -24,7 +24,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-INT32_MAX = 2_147_483_647
+INT32_MIN, INT32_MAX = -2_147_483_648, 2_147_483_647
+
+
+def _beyond_int32(c: Column) -> Column:
+    return (c > INT32_MAX) | (c < INT32_MIN)
+
+
+def _int32_error(c: Column) -> Column:
+    return F.raise_error(F.concat(F.lit("count exceeds 32 bits: "), c.cast("string")))
 
 
 def to_int32(count: Column | str) -> Column:
@@ -34,8 +42,7 @@ def to_int32(count: Column | str) -> Column:
     session's settings.
     """
     c = _col(count)
-    return (F.when(c > INT32_MAX, F.raise_error(F.concat(F.lit("count exceeds 32 bits: "), c.cast("string"))))
-            .otherwise(c).cast("int"))
+    return F.when(_beyond_int32(c), _int32_error(c)).otherwise(c).cast("int")
 
 
 def varint_hex(value: Column | str) -> Column:
@@ -74,8 +81,11 @@ def protobuf_bytes(word: Column | str, count: Column | str) -> Column:
     nothing = F.lit(b"")
     word_part = F.when(w.isNull(), nothing).otherwise(
         F.concat(F.lit(bytes.fromhex(WORD_TAG_HEX)), varint_bytes(F.octet_length(w)), w.cast("binary")))
-    count_part = F.when(c.isNull(), nothing).otherwise(
-        F.concat(F.lit(bytes.fromhex(COUNT_TAG_HEX)), varint_bytes(to_int32(c))))
+    # The range check runs once here; the varint expression refers to its
+    # input many times, so it gets the plain column.
+    count_part = (F.when(c.isNull(), nothing)
+                  .when(_beyond_int32(c), _int32_error(c).cast("binary"))
+                  .otherwise(F.concat(F.lit(bytes.fromhex(COUNT_TAG_HEX)), varint_bytes(c))))
     return F.concat(word_part, count_part)
 
 
@@ -96,7 +106,7 @@ def legacy_record_json(word: Column | str, count: Column | str) -> Column:
     length; the field order and the empty ``unknownFields`` object are fixed.
     """
     w = _col(word)
-    c = to_int32(count)
+    c = _col(count)
     size = F.octet_length(protobuf_bytes(w, c))
     # JSON string literal of the word: to_json of {"v": word} without its 5-char
     # head '{"v":' and its closing brace.

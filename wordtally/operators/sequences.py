@@ -42,3 +42,23 @@ def successive_pairs(df: DataFrame, keys: list[str], order: list[str], bucket: C
               .where((F.col("_rn") == 1) & F.col("_prev").isNotNull())
               .select(*keys, F.col("_prev").alias("prev"), F.col("_row").alias("cur")))
     return inner.unionByName(border)
+
+
+def bucketed_running_sum(df: DataFrame, keys: list[str], order: list[str], value: str,
+                         bucket: Column, out: str = "running") -> DataFrame:
+    """Add ``out``: the running sum of ``value`` in ``order`` within ``keys``.
+
+    The sum runs within buckets of the ordering (``bucket`` must not decrease
+    along the order), and each bucket starts from the total of the earlier
+    buckets of its group, a table of one row per bucket.
+    """
+    placed = df.withColumn("_bucket", bucket)
+    within = (Window.partitionBy(*keys, "_bucket").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = placed.withColumn("_local", F.sum(value).over(within))
+    totals = placed.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_total"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*keys, "_bucket", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_carry"))
+    return (local.join(carry, [*keys, "_bucket"])
+            .withColumn(out, F.col("_carry") + F.col("_local"))
+            .drop("_bucket", "_local", "_carry"))

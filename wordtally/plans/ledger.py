@@ -10,12 +10,14 @@ from ..functions.offsets import EARLIEST, offset_line_fields, range_line
 from ..functions.text import decode_utf8
 from ..operators import ledger as L
 from ..operators.joins import broadcast_if_small
-from ..operators.sequences import successive_pairs
+from ..operators.sequences import bucketed_running_sum, successive_pairs
 from ..sources.tables import CHECKPOINTS, COMMIT_LOG, OFFSET_LINES, TOPICS, read_table
 from ..sources.topics import distinct_records, from_positions, records, topic_records
 
 # Ledger rows per bucket when auditing gaps: one day of batches.
 GAP_BUCKET_MS = 86_400_000
+# Offsets per bucket when sweeping ranges over records.
+COVERAGE_BUCKET_OFFSETS = 1 << 16
 
 COMMIT_MARKERS_SQL = """
 SELECT topic, max(batch_time) AS batch_time FROM commit_log GROUP BY topic"""
@@ -169,3 +171,50 @@ def topic_source_resume(spark: SparkSession, root: str) -> DataFrame:
     positions = resume_offsets(spark, root)
     kept = from_positions(topic_records(spark, root), positions)
     return distinct_records(kept, decode_utf8("value").alias("line"))
+
+
+def ledger_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Records below the resume position that no committed range covers.
+
+    A restart resumes each partition at the greatest committed ``until``
+    offset; a record below it that lies in no committed range was handed to no
+    batch and is not read again, so its words are lost to the store. Per topic
+    partition with a position: the position, the records below it, how many
+    of them no committed range covers, and the least and greatest such offset.
+
+    Coverage is a sweep, not a range join: each committed range adds +1 at its
+    ``from`` offset and -1 at its ``until`` offset, and a record is covered when
+    the running sum at its offset is positive. The running sum is computed per
+    bucket of offsets with carried totals, so a hot partition is never one task.
+    """
+    checkpoints, commit_log = _checkpoints(spark, root), _commit_log(spark, root)
+    positions = L.resume_positions(checkpoints, commit_log).withColumnRenamed("offset", "position")
+    committed = (L.range_elements(checkpoints)
+                 .join(broadcast_if_small(L.commit_markers(commit_log)
+                                          .select(F.col("topic").alias("row_topic"), F.col("batch_time").alias("marker"))),
+                       "row_topic")
+                 .where(F.col("batch_time") <= F.col("marker"))
+                 .where(F.col("from_offset") < F.col("until_offset"))
+                 .select("topic", "partition", "from_offset", "until_offset").distinct())
+    below = (records(spark, root).join(broadcast_if_small(positions), ["topic", "partition"])
+             .where(F.col("offset") < F.col("position")))
+    events = (committed.select("topic", "partition", F.col("from_offset").alias("offset"),
+                               F.lit(0).alias("kind"), F.lit(1).alias("delta"))
+              .unionByName(committed.select("topic", "partition", F.col("until_offset").alias("offset"),
+                                            F.lit(0).alias("kind"), F.lit(-1).alias("delta")))
+              .unionByName(below.select("topic", "partition", "offset",
+                                        F.lit(1).alias("kind"), F.lit(0).alias("delta"))))
+    swept = bucketed_running_sum(events, ["topic", "partition"], ["offset", "kind"], "delta",
+                                 F.floor(F.col("offset") / COVERAGE_BUCKET_OFFSETS), out="open_ranges")
+    recs = swept.where(F.col("kind") == 1)
+    lost = F.col("open_ranges") <= 0
+    per_partition = recs.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("records_below"),
+        F.count_if(lost).alias("uncovered"),
+        F.min(F.when(lost, F.col("offset"))).alias("first_uncovered"),
+        F.max(F.when(lost, F.col("offset"))).alias("last_uncovered"))
+    return (positions.join(per_partition, ["topic", "partition"], "left")
+            .select("topic", "partition", "position",
+                    F.coalesce("records_below", F.lit(0)).alias("records_below"),
+                    F.coalesce("uncovered", F.lit(0)).alias("uncovered"),
+                    "first_uncovered", "last_uncovered"))

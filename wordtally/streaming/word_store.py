@@ -56,12 +56,17 @@ COMMIT_SCHEMA = T.StructType([
 
 
 def store_rows(entries: DataFrame, src: int | Column) -> DataFrame:
-    """Store rows of ``word, count, batch_time`` entries, with both encodings."""
-    count = to_int32("count")
+    """Store rows of ``word, count, batch_time`` entries, with both encodings.
+
+    The count is narrowed to 32 bits in its own projection, so the encodings
+    read it as a column.
+    """
     source = F.lit(src) if isinstance(src, int) else src
-    return entries.select("word", count.alias("count"), "batch_time", source.cast("int").alias("src"),
-                          protobuf_bytes("word", count).alias("record"),
-                          record_json("word", count).alias("record_json"))
+    narrowed = entries.select("word", to_int32("count").alias("count"), "batch_time",
+                              source.cast("int").alias("src"))
+    return narrowed.select("word", "count", "batch_time", "src",
+                           protobuf_bytes("word", "count").alias("record"),
+                           record_json("word", "count").alias("record_json"))
 
 
 class WordStoreJob:
