@@ -141,3 +141,30 @@ def test_keyed_upsert_never_removes_a_word(spark, sf001):
 def test_first_code_point_keeps_surrogate_pairs(spark):
     df = spark.createDataFrame([("😼x",), ("a",), ("",)], "w string")
     assert [r.i for r in df.select(first_code_point("w").alias("i")).collect()] == ["😼", "a", ""]
+
+
+def test_ledger_coverage_finds_records_no_committed_range_covers(spark, scratch):
+    import datetime as dt
+
+    from wordtally.sources.tables import CHECKPOINT_SCHEMA, COMMIT_SCHEMA, TOPIC_RECORD_SCHEMA
+
+    # A made-up ledger for one partition: ranges [10, 20) and [15, 30) overlap,
+    # [40, 50) follows a hole, [50, 70000) crosses an offset bucket, and an
+    # uncommitted later batch lists [200000, 200010).
+    def ranges(*spans):
+        return json.dumps([{"topic": "t", "partition": 0, "fromOffset": f, "untilOffset": u} for f, u in spans])
+
+    ck = [("1_t", 1, "t", ranges((10, 20))), ("2_t", 2, "t", ranges((15, 30), (40, 50))),
+          ("3_t", 3, "t", ranges((50, 70000))), ("4_t", 4, "t", ranges((200000, 200010)))]
+    commits = [("t", 3, dt.datetime(2026, 1, 1))]
+    offsets = [10, 19, 20, 29, 30, 35, 39, 40, 49, 50, 65536, 69999, 70000, 200001]
+    now = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    recs = [("t", 0, o, None, bytearray(b"x"), now, 0, now) for o in offsets]
+    spark.createDataFrame(ck, CHECKPOINT_SCHEMA).write.parquet(f"{scratch}/checkpoints.parquet")
+    spark.createDataFrame(commits, COMMIT_SCHEMA).write.parquet(f"{scratch}/commit_log.parquet")
+    spark.createDataFrame(recs, TOPIC_RECORD_SCHEMA).write.parquet(f"{scratch}/topic_records.parquet")
+    row = ledger.ledger_coverage(spark, scratch).first()
+    assert row.position == 70000
+    assert row.records_below == 12
+    # 30, 35 and 39 lie in the hole between 30 and 40.
+    assert (row.uncovered, row.first_uncovered, row.last_uncovered) == (3, 30, 39)
