@@ -52,13 +52,36 @@ def bucketed_running_sum(df: DataFrame, keys: list[str], order: list[str], value
     along the order), and each bucket starts from the total of the earlier
     buckets of its group, a table of one row per bucket.
     """
+    return _bucketed_running(df, keys, order, value, bucket, out, F.sum, F.lit(0))
+
+
+def bucketed_running_max(df: DataFrame, keys: list[str], order: list[str], value: str,
+                         bucket: Column, out: str = "running_max", inclusive: bool = True) -> DataFrame:
+    """Add ``out``: the greatest ``value`` so far in ``order`` within ``keys``.
+
+    With ``inclusive=False`` only earlier rows count (null for the first row).
+    Computed like ``bucketed_running_sum``: within buckets, then combined with
+    the greatest value of the earlier buckets.
+    """
+    return _bucketed_running(df, keys, order, value, bucket, out, F.max, None, inclusive)
+
+
+def _bucketed_running(df, keys, order, value, bucket, out, agg, empty, inclusive=True):
     placed = df.withColumn("_bucket", bucket)
+    upper = Window.currentRow if inclusive else -1
     within = (Window.partitionBy(*keys, "_bucket").orderBy(*order)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = placed.withColumn("_local", F.sum(value).over(within))
-    totals = placed.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_total"))
+              .rowsBetween(Window.unboundedPreceding, upper))
+    local = placed.withColumn("_local", agg(value).over(within))
+    totals = placed.groupBy(*keys, "_bucket").agg(agg(value).alias("_total"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*keys, "_bucket", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_carry"))
+    carried = agg("_total").over(earlier)
+    if empty is not None:
+        carried = F.coalesce(carried, empty)
+    carry = totals.select(*keys, "_bucket", carried.alias("_carry"))
+    if agg is F.sum:
+        combined = F.col("_carry") + F.coalesce(F.col("_local"), F.lit(0))
+    else:
+        combined = F.greatest(F.col("_carry"), F.col("_local"))
     return (local.join(carry, [*keys, "_bucket"])
-            .withColumn(out, F.col("_carry") + F.col("_local"))
+            .withColumn(out, combined)
             .drop("_bucket", "_local", "_carry"))
