@@ -50,8 +50,8 @@ CASES = {
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_brute_force(spark, request, table_set, name):
     root = request.getfixturevalue(table_set)
-    job, reference = CASES[name]
-    expected = reference(root)
+    job, brute_force = CASES[name]
+    expected = brute_force(root)
     got = job(spark, root).toPandas()
     assert list(got.columns) == list(expected.columns)
     assert_same_rows(got, expected)

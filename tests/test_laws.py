@@ -168,3 +168,21 @@ def test_ledger_coverage_finds_records_no_committed_range_covers(spark, scratch)
     assert row.records_below == 12
     # 30, 35 and 39 lie in the hole between 30 and 40.
     assert (row.uncovered, row.first_uncovered, row.last_uncovered) == (3, 30, 39)
+
+
+def test_commit_latency_against_the_commit_log(spark, sf001):
+    import pandas as pd
+
+    log = pd.read_parquet(f"{sf001}/commit_log.parquet")
+    got = {r.topic: r for r in ledger.commit_latency(spark, sf001).collect()}
+    assert set(got) == set(log.topic)
+    for topic, g in log.groupby("topic"):
+        per_batch = g.groupby("batch_time").agg(first=("committed_at", "min"), n=("committed_at", "size"))
+        lat = sorted((per_batch["first"].map(lambda t: t.value // 1000) - per_batch.index * 1000) / 1e6)
+        row = got[topic]
+        assert (row.batches, row.recommitted) == (len(per_batch), int((per_batch.n > 1).sum()))
+        assert row.max_latency_s == pytest.approx(max(lat))
+        n = len(lat)
+        for q, v in ((0.5, row.p50_latency_s), (0.99, row.p99_latency_s)):
+            assert min(abs(v - x) for x in lat) < 1e-6
+            assert sum(1 for x in lat if x <= v + 1e-9) >= (q - 0.01) * n

@@ -64,6 +64,7 @@ JOBS: dict[str, Job] = {
     "offset_lines_import": ledger.offset_lines_import,
     "topic_source_resume": ledger.topic_source_resume,
     "ledger_coverage": ledger.ledger_coverage,
+    "commit_latency": ledger.commit_latency,
     "store_current": store.store_current,
     "sum_by_key": store.sum_by_key,
     "store_record_check": store.store_record_check,

@@ -218,3 +218,28 @@ def ledger_coverage(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("records_below", F.lit(0)).alias("records_below"),
                     F.coalesce("uncovered", F.lit(0)).alias("uncovered"),
                     "first_uncovered", "last_uncovered"))
+
+
+def commit_latency(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    """Per topic: how long after its batch time each batch was marked complete.
+
+    A batch's latency is its first commit's ``committed_at`` minus its batch
+    time, in seconds; a batch committed again keeps its first commit. One row
+    per topic: committed batches, batches committed more than once, the
+    approximate median and 99th percentile latency (values that occur, rank
+    error at most 1/accuracy) and the greatest latency.
+    """
+    commits = _commit_log(spark, root)
+    first = commits.groupBy("topic", "batch_time").agg(
+        F.min("committed_at").alias("committed_at"), F.count(F.lit(1)).alias("commits"))
+    latency = (F.unix_micros("committed_at") - F.col("batch_time") * 1000) / 1e6
+    per_batch = first.select("topic", "commits", latency.alias("latency_s"))
+    q = F.percentile_approx("latency_s", [0.5, 0.99], accuracy)
+    stats = per_batch.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("batches"),
+        F.count_if(F.col("commits") > 1).alias("recommitted"),
+        q.alias("q"),
+        F.max("latency_s").alias("max_latency_s"))
+    return stats.select("topic", "batches", "recommitted",
+                        F.col("q")[0].alias("p50_latency_s"), F.col("q")[1].alias("p99_latency_s"),
+                        "max_latency_s")
