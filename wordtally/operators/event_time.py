@@ -5,36 +5,36 @@ greatest producer time of all earlier batches minus the delay; a record at or
 before it is late and not counted. Counted records are grouped by UTC hour of
 producer time.
 
-In one pass: the per-batch maximum is a table of one row per minute, and its
-running maximum is taken per day of minutes and carried across days, so no
-step sees more than a day of minutes or one row per day.
+In one pass: the per-batch maximum is a table of one row per minute of
+arrival, and its running maximum over earlier minutes is a window over that
+table. Its size is the number of minutes in the data's time span (about half a
+million a year), whatever the volume of records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.clock import HOUR_US, batch_time_ms
-from .sequences import bucketed_running_max
 from ..sources.topics import distinct_records
 from .words import count_words, payload_words
 
-# Batches per bucket of the running maximum: one day of minute batches.
-DAY_MS = 86_400_000
-
 
 def watermarked_window_counts(raw: DataFrame, delay_ms: int = 600_000,
                               window_us: int = HOUR_US) -> DataFrame:
     """``window_start, word, count`` over the records that were on time."""
     recs = distinct_records(raw, "value", "timestamp",
                             batch_time_ms("log_append_time").alias("batch_time"))
-    per_batch = recs.groupBy("batch_time").agg(F.max(F.unix_micros("timestamp")).alias("max_us"))
+    # Copies of a record carry the same producer time, so the per-batch
+    # maximum is taken from the raw rows: a two-column scan, no de-duplication.
+    per_batch = (raw.select(batch_time_ms("log_append_time").alias("batch_time"),
+                            F.unix_micros("timestamp").alias("ts_us"))
+                 .groupBy("batch_time").agg(F.max("ts_us").alias("max_us")))
     # The watermark of a batch: the greatest producer time of the batches
     # before it, minus the delay; the first batch has none.
-    marks = (bucketed_running_max(per_batch, [], ["batch_time"], "max_us",
-                                  F.floor(F.col("batch_time") / DAY_MS), out="seen_us", inclusive=False)
-             .select("batch_time", (F.col("seen_us") - delay_ms * 1000).alias("wm_us")))
+    earlier = Window.orderBy("batch_time").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.select("batch_time", (F.max("max_us").over(earlier) - delay_ms * 1000).alias("wm_us"))
     ts_us = F.unix_micros("timestamp")
     on_time = recs.join(marks, "batch_time").where(F.col("wm_us").isNull() | (ts_us > F.col("wm_us")))
     windows = on_time.select(F.timestamp_micros(ts_us - F.pmod(ts_us, F.lit(window_us))).alias("window_start"),

@@ -55,18 +55,8 @@ def bucketed_running_sum(df: DataFrame, keys: list[str], order: list[str], value
     return _bucketed_running(df, keys, order, value, bucket, out, F.sum, F.lit(0))
 
 
-def bucketed_running_max(df: DataFrame, keys: list[str], order: list[str], value: str,
-                         bucket: Column, out: str = "running_max", inclusive: bool = True) -> DataFrame:
-    """Add ``out``: the greatest ``value`` so far in ``order`` within ``keys``.
-
-    With ``inclusive=False`` only earlier rows count (null for the first row).
-    Computed like ``bucketed_running_sum``: within buckets, then combined with
-    the greatest value of the earlier buckets.
-    """
-    return _bucketed_running(df, keys, order, value, bucket, out, F.max, None, inclusive)
-
-
 def _bucketed_running(df, keys, order, value, bucket, out, agg, empty, inclusive=True):
+    """Running ``agg`` (sum or max) within buckets, combined with earlier buckets' totals."""
     placed = df.withColumn("_bucket", bucket)
     upper = Window.currentRow if inclusive else -1
     within = (Window.partitionBy(*keys, "_bucket").orderBy(*order)
