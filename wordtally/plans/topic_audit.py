@@ -75,13 +75,14 @@ def keyword_filter(spark: SparkSession, root: str, keyword: str = "error") -> Da
 def mirror_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Record ids held by two or more landed rows, and whether the rows agree.
 
-    The rows agree when the least and greatest whole row are equal.
+    Rows are first grouped by their whole content (a hash aggregation that
+    folds identical copies on each task before the shuffle), then by record id:
+    the copies add up, and the rows agree when an id has one distinct content.
     """
-    rest = [c for c in TOPIC_RECORD_SCHEMA.fieldNames() if c not in RECORD_ID]
-    row = F.struct(*rest)
-    return (topic_records(spark, root).groupBy(*RECORD_ID)
-            .agg(F.count(F.lit(1)).alias("copies"),
-                 F.min(row).eqNullSafe(F.max(row)).alias("same"))
+    rows = topic_records(spark, root)
+    variants = rows.groupBy(*TOPIC_RECORD_SCHEMA.fieldNames()).agg(F.count(F.lit(1)).alias("n"))
+    return (variants.groupBy(*RECORD_ID)
+            .agg(F.sum("n").alias("copies"), (F.count(F.lit(1)) == 1).alias("same"))
             .where(F.col("copies") >= 2))
 
 
