@@ -220,3 +220,17 @@ def test_compaction_keeps_the_store_and_prunes_reads(spark, scratch):
     # A replay of the compacting batch rewrites the same snapshot.
     compacted.compact(spark, 1)
     assert entries(spark, compacted) == entries(spark, plain)
+
+
+def test_stream_ledger_equals_offset_ledger(spark, sf001, scratch):
+    from wordtally.plans.ledger import offset_ledger
+    from wordtally.sources.topics import landed_records_path
+
+    job = WordStoreJob(os.path.join(scratch, "job"))
+    job.run_available(read_landed_stream(spark, landed_records_path(sf001)))
+    cols = ["batch_time", "topic", "partition", "from_offset", "until_offset"]
+    written = {tuple(r) for r in job.ledger_rows(spark).select(*cols).collect()}
+    expected = {tuple(r) for r in offset_ledger(spark, sf001).select(*cols).collect()}
+    assert written == expected
+    commits = {(r.topic, r.batch_time) for r in job.commits.read(spark).collect()}
+    assert commits == {(t, b) for b, t, *_ in expected}
