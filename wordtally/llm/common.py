@@ -32,3 +32,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
+    """At most ``per_class`` labelled documents of each class 0 and 1, with the label.
+
+    The sample depends on ids only, so reruns agree. Its ids are bounded and sent to
+    where the documents are read.
+    """
+    known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()) \
+        .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+    order = F.xxhash64("doc_id", F.lit(label))
+    some = known.where("label = 0").orderBy(order).limit(per_class) \
+        .union(known.where("label = 1").orderBy(order).limit(per_class))
+    return docs.join(F.broadcast(some), "doc_id").dropDuplicates(["doc_id"])
