@@ -32,6 +32,8 @@ UNIT = 1 << 20
 MAX_STEPS = 80
 # Starting points tried for the rounding of each source.
 PHASES = 32
+# Documents of one source and size are ranked in so many parts, as they may be a large share of all.
+PARTS = 256
 
 
 def share_targets(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2),
@@ -137,13 +139,14 @@ def mix_documents(docs: DataFrame, size: Column, source: str = "source", doc_id:
     to its target in words, but for about one document.
 
     A null source is a source of its own. Documents without words are taken
-    once, unless their source has a target of 0 and words. Repeated rows get the
-    same number of copies, as the choice depends on id, source and size only. An empty
-    table gives an empty result.
+    once, unless their source has a target of 0 and words. Repeated rows are documents
+    like any other. An empty table gives an empty result.
     """
     rows = docs.select(F.struct("*").alias("document"), F.col(doc_id).alias("mix_id"),
-                       F.col(source).alias("source"), size.cast("long").alias("size"))
-    cells = stored(rows.groupBy("source", "size").agg(F.count("*").alias("n")), "mix-cells")
+                       F.col(source).alias("source"), size.cast("long").alias("size"),
+                       F.pmod(F.xxhash64(doc_id), F.lit(PARTS)).cast("int").alias("part"))
+    parts = stored(rows.groupBy("source", "size", "part").agg(F.count("*").alias("n")), "mix-parts")
+    cells = stored(parts.groupBy("source", "size").agg(F.sum("n").alias("n")), "mix-cells")
     sizes = cells.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     tilts = solve_tilts(cells, share_targets(sizes, weights, share, cap), cap)
 
@@ -159,11 +162,18 @@ def mix_documents(docs: DataFrame, size: Column, source: str = "source", doc_id:
         .select("c.*", "source_size", "target", fixed.cast("long").alias("rate"))
         .withColumn("before", F.coalesce(F.sum(F.col("n") * F.col("rate")).over(smaller), F.lit(0))), "mix-rates"))
 
+    # A document's place among those of its source and size: the parts before its own, then its rank in there.
+    earlier = (Window.partitionBy("p.source", "p.size").orderBy("part")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    placed = stored(
+        parts.alias("p").join(rates.alias("r"), F.col("p.source").eqNullSafe(F.col("r.source")) & (F.col("p.size") == F.col("r.size")))
+        .select("p.source", "p.size", "part", "source_size", "target", "rate", "phase",
+                (F.col("before") + F.coalesce(F.sum("p.n").over(earlier), F.lit(0)) * F.col("rate")).alias("before")), "mix-places")
     joined = rows.alias("d").join(
-        rates.alias("r"), F.col("d.source").eqNullSafe(F.col("r.source")) & (F.col("d.size") == F.col("r.size")))
-    # Documents of one size stand at hashed places among their n places.
-    place = F.floor(F.pmod(F.xxhash64("mix_id", "d.source"), F.lit(1 << 32)) / float(1 << 32) * F.col("n")).cast("long")
-    start = F.col("before") + place * F.col("rate") + F.col("phase")
+        placed.alias("r"), F.col("d.source").eqNullSafe(F.col("r.source")) & (F.col("d.size") == F.col("r.size"))
+        & (F.col("d.part") == F.col("r.part")))
+    rank = F.row_number().over(Window.partitionBy("d.source", "d.size", "d.part").orderBy("mix_id")) - 1
+    start = F.col("before") + rank * F.col("rate") + F.col("phase")
     copies = F.floor((start + F.col("rate")) / UNIT) - F.floor(start / UNIT)
     return joined.select("document", "d.size", "d.source", "source_size", "target",
                          (F.col("rate") / UNIT).alias("rate"), copies.cast("int").alias("copies"))
