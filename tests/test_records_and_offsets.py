@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from wordtally.functions.offsets import offset_line_fields, range_line
 from wordtally.functions.records import (json_key, legacy_record_json, protobuf_bytes, protobuf_hex,
@@ -148,3 +149,24 @@ def test_ledger_json_lists_idle_partitions(spark):
     assert got["60000_u"] == '[{"topic":"u","partition":0,"fromOffset":7,"untilOffset":7}]'
     assert got["180000_u"] == '[{"topic":"u","partition":0,"fromOffset":7,"untilOffset":8}]'
     assert len(got) == 6
+
+
+GOOD = '{"topic":"t","partition":0,"fromOffset":1,"untilOffset":5}'
+
+
+@pytest.mark.parametrize("text, usable", [
+    (f"[{GOOD}]", 1), (f" [{GOOD}]\n", 1), (f"[{GOOD},5]", 1), (f"[{GOOD},null,{{}}]", 1), ("[]", 0),
+    (f"[{GOOD}] xyz", None), (f"[{GOOD}],[1]", None), (f"[{GOOD}]".replace('"', "'"), None), (GOOD, None),
+    (f"[{GOOD}", None), ("", None), (None, None)])
+def test_ledger_text_is_used_only_if_it_is_valid(spark, text, usable):
+    from wordtally.functions.offsets import is_json_array, usable_ranges
+    row = spark.createDataFrame([(text,)], "ranges string").select(
+        is_json_array("ranges").alias("ok"), F.size(usable_ranges("ranges")).alias("n")).first()
+    assert (row.ok, row.n if row.ok else None) == (usable is not None, usable)
+
+
+def test_numbers_and_blank_lines_end_where_the_text_ends(spark):
+    from wordtally.functions.offsets import strict_int
+    row = spark.createDataFrame([("77\r", "77\n", "77")], "a string, b string, c string").select(
+        *[strict_int(c, "bigint") for c in "abc"]).first()
+    assert tuple(row) == (None, None, 77)

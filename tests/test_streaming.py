@@ -197,12 +197,50 @@ def test_event_time_stream_matches_per_minute_watermarks(spark, scratch):
     assert not {"late", "drop", "boundary", "old"} & {w for _, w in got}
 
 
-def test_per_batch_job_keeps_the_latest_write_of_a_batch(spark, scratch):
-    raw = records(spark, [("t", 0, 1, "a a", 1, 1)])
-    job = PerBatchJob(os.path.join(scratch, "job"), B.batch_word_count, B.batch_word_count(raw).schema)
-    job.handle(raw, 0)
-    job.handle(records(spark, [("t", 0, 1, "b", 1, 1)]), 1)
-    assert {(r.word, r["count"]) for r in job.result(spark).collect()} == {("b", 1)}
+def test_results_do_not_depend_on_micro_batches(spark, scratch):
+    """A minute over several files, copies in different files, and a restart in between."""
+    rows = [("t", 0, 1, "a a", 1, 1), ("t", 0, 2, "b a", 1, 1.4), ("t", 0, 1, "a a", 1, 1), ("t", 0, 3, "b", 2, 2)]
+    found = []
+    for name, files in (("one", [rows]), ("many", [[r] for r in rows])):
+        inbox, work = os.path.join(scratch, name), os.path.join(scratch, name + "-job")
+        for k, some in enumerate(files):
+            stage(spark, inbox, some)
+            if k in (1, len(files) - 1):
+                store = WordStoreJob(os.path.join(work, "store"))
+                store.run_available(landed(spark, inbox))
+                counts = PerBatchJob(os.path.join(work, "counts"), B.batch_word_count,
+                                     B.batch_word_count(records(spark, rows)).schema)
+                counts.run_available(landed(spark, inbox))
+        found.append((entries(spark, store), {tuple(r) for r in counts.result(spark).select("batch_time", "word", "count").collect()},
+                      {tuple(r) for r in store.ledger_rows(spark).drop("epoch").collect()}))
+    assert found[0] == found[1]
+    assert found[0][0] == {"a": (3, MIN1), "b": (1, MIN2)}
+    assert found[0][1] == {(MIN1, "a", 3), (MIN1, "b", 1), (MIN2, "b", 1)}
+
+
+def test_a_stream_that_takes_too_long_is_an_error(spark, scratch):
+    inbox = os.path.join(scratch, "inbox")
+    for i in range(4):
+        stage(spark, inbox, [("t", 0, i, f"word{i}", i, i)])
+    job = WordStoreJob(os.path.join(scratch, "job"))
+    with pytest.raises(TimeoutError):
+        run_to_end(job.start(landed(spark, inbox), available_now=True), timeout_s=1)
+    job.run_available(landed(spark, inbox))
+    assert len(entries(spark, job)) == 4
+
+
+def test_resume_from_the_jobs_own_ledger(spark, scratch):
+    inbox, work = os.path.join(scratch, "inbox"), os.path.join(scratch, "job")
+    stage(spark, inbox, [("t", 0, 5, "a b", 1, 1), ("t", 1, 9, "a", 1, 1)])
+    WordStoreJob(work).run_available(landed(spark, inbox))
+    stage(spark, inbox, [("t", 0, 6, "b b", 2, 2)])
+    offsets, epoch_base = WordStoreJob(work).resume_point(spark)
+    assert (offsets, epoch_base) == ({"t": {"0": 6, "1": 10}}, 1)
+    positions = spark.createDataFrame([(t, int(p), o) for t, ps in offsets.items() for p, o in ps.items()],
+                                      "topic string, partition int, offset long")
+    job = WordStoreJob(work, epoch_base=epoch_base)  # has a checkpoint of its own
+    job.run_available(from_positions(landed(spark, inbox), positions))
+    assert entries(spark, job) == {"a": (2, MIN1), "b": (2, MIN2)}
 
 
 def test_compaction_keeps_the_store_and_prunes_reads(spark, scratch):

@@ -32,6 +32,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--wait-seconds", type=int, default=3600)
     stream.add_argument("--starting-offsets", default=None, help="JSON of start positions per partition")
     stream.add_argument("--epoch-base", type=int, default=0)
+    stream.add_argument("--from-ledger", action="store_true",
+                        help="go on behind the last committed batch of the work folder, with a new checkpoint")
     stream.add_argument("--master", default=None)
     return parser
 
@@ -49,8 +51,12 @@ def main(argv: list[str] | None = None) -> int:
     from .streaming.word_store import WordStoreJob
 
     topics = [t for t in args.topics.split(",") if t]
-    stream = read_kafka_stream(spark, args.bootstrap_servers, topics, args.starting_offsets)
-    query = WordStoreJob(args.work_dir, epoch_base=args.epoch_base).start(stream, interval=args.interval)
+    offsets, epoch_base = args.starting_offsets, args.epoch_base
+    if args.from_ledger:
+        found, epoch_base = WordStoreJob(args.work_dir).resume_point(spark)
+        offsets = found or None
+    stream = read_kafka_stream(spark, args.bootstrap_servers, topics, offsets)
+    query = WordStoreJob(args.work_dir, epoch_base=epoch_base).start(stream, interval=args.interval)
     query.awaitTermination(args.wait_seconds)
     query.stop()
     return 0

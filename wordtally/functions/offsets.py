@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # One stored offset range, in the field names of the stored JSON.
 RANGE_FIELDS = ("topic", "partition", "fromOffset", "untilOffset")
-RANGES_SCHEMA = "array<struct<topic:string,partition:int,fromOffset:bigint,untilOffset:bigint>>"
+RANGE_SCHEMA = "struct<topic:string,partition:int,fromOffset:bigint,untilOffset:bigint>"
 
 # Sentinel of the topic reader's starting position meaning "earliest offset".
 EARLIEST = -2
@@ -18,19 +18,25 @@ def _col(c: Column | str) -> Column:
 
 
 def is_json_array(text: Column | str) -> Column:
-    """True when the text parses as a JSON array (surrounding white space allowed)."""
-    return F.json_array_length(_col(text)).isNotNull()
+    """True when the whole text is one valid JSON array (surrounding white space allowed).
+
+    As the only element of another array it leaves no room for text behind it, and
+    the strict parser refuses single quotes.
+    """
+    t = _col(text)
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    return F.coalesce(F.json_array_length(t).isNotNull() & alone & F.try_parse_json(t).isNotNull(), F.lit(False))
 
 
 def parse_ranges(text: Column | str) -> Column:
     """Parse stored ranges into ``array<struct<topic,partition,fromOffset,untilOffset>>``.
 
-    Null, invalid and non-array text give null (``from_json`` alone would wrap a
-    bare object into a one-element array). A field of the wrong type, such as a
+    Null, invalid and non-array text give null. Elements are parsed one by one, so
+    one that isn't an object is null and leaves the others as they are. A field of the wrong type, such as a
     fractional or quoted offset or a partition beyond 32 bits, parses as null.
     """
     t = _col(text)
-    return F.when(is_json_array(t), F.from_json(t, RANGES_SCHEMA))
+    return F.when(is_json_array(t), F.transform(F.from_json(t, "array<string>"), lambda e: F.from_json(e, RANGE_SCHEMA)))
 
 
 def usable_ranges(text: Column | str) -> Column:
@@ -47,7 +53,7 @@ def strict_int(text: Column | str, type_name: str) -> Column:
     range for ``type_name`` give null.
     """
     t = _col(text)
-    return F.when(t.rlike("^[+-]?[0-9]+$"), t.try_cast(type_name))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast(type_name))
 
 
 def offset_line_fields(line: Column | str) -> tuple[Column, Column, Column]:

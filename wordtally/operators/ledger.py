@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.offsets import parse_ranges, usable_ranges
-from .joins import broadcast_if_small
+from ..functions.offsets import is_json_array, parse_ranges, usable_ranges
 
 RANGE_COLUMNS = ["batch_time", "topic", "partition", "from_offset", "until_offset"]
 
@@ -57,8 +56,7 @@ def commit_markers(commit_log: DataFrame) -> DataFrame:
 def _elements_with_marker(checkpoints: DataFrame, commit_log: DataFrame) -> DataFrame:
     markers = commit_markers(commit_log).select(F.col("topic").alias("row_topic"),
                                                 F.col("batch_time").alias("marker"))
-    # One row per topic: broadcast when small.
-    return range_elements(checkpoints).join(broadcast_if_small(markers), "row_topic")
+    return range_elements(checkpoints).join(markers, "row_topic")
 
 
 def committed_ranges(checkpoints: DataFrame, commit_log: DataFrame) -> DataFrame:
@@ -83,7 +81,7 @@ def resume_positions(checkpoints: DataFrame, commit_log: DataFrame) -> DataFrame
 def quarantine_reasons(checkpoints: DataFrame) -> DataFrame:
     """checkpoints rows whose ranges cannot be used, one row per reason."""
     parsed = parse_ranges("ranges")
-    n_elements = F.json_array_length("ranges")
+    n_elements = F.when(is_json_array("ranges"), F.json_array_length("ranges"))
     partitions = F.filter(F.transform(parsed, lambda r: r["partition"]), lambda p: p.isNotNull())
     repeated = F.size(partitions) > F.size(F.array_distinct(partitions))
     reasons = F.array_compact(F.array(

@@ -131,7 +131,7 @@ def file_line_stats(spark: SparkSession, root: str, keyword: str = "error") -> D
     lines = text_lines(file_lines(spark, root))
     return lines.groupBy("path").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("line").rlike("^[ \t]*$")).alias("blank_lines"),
+        F.count_if(F.col("line").rlike(r"^[ \t]*\z")).alias("blank_lines"),
         F.sum(word_occurrences("line")).cast("bigint").alias("words"),
         F.count_if(contains_keyword("line", keyword)).alias("error_lines"))
 

@@ -9,7 +9,6 @@ from ..functions.clock import batch_time_ms
 from ..functions.offsets import EARLIEST, offset_line_fields, range_line
 from ..functions.text import decode_utf8
 from ..operators import ledger as L
-from ..operators.joins import broadcast_if_small
 from ..operators.sequences import bucketed_running_sum, successive_pairs
 from ..sources.tables import CHECKPOINTS, COMMIT_LOG, OFFSET_LINES, TOPICS, read_table
 from ..sources.topics import distinct_records, from_positions, records, topic_records
@@ -113,7 +112,7 @@ def uncommitted_batches(spark: SparkSession, root: str) -> DataFrame:
     commits = _commit_log(spark, root).select("topic", "batch_time").distinct()
     markers = L.commit_markers(_commit_log(spark, root)).withColumnRenamed("batch_time", "marker")
     open_batches = ck.join(commits, ["topic", "batch_time"], "left_anti")
-    return (open_batches.join(broadcast_if_small(markers), "topic", "left")
+    return (open_batches.join(markers, "topic", "left")
             .select("topic", "batch_time",
                     (F.col("marker").isNull() | (F.col("batch_time") > F.col("marker"))).alias("after_marker")))
 
@@ -127,7 +126,7 @@ def starting_offsets_json(spark: SparkSession, root: str) -> DataFrame:
     """
     subscribed = read_table(spark, root, TOPICS).where(F.col("subscribed")).select("topic")
     parts = (topic_records(spark, root).select("topic", "partition").distinct()
-             .join(broadcast_if_small(subscribed), "topic", "left_semi"))
+             .join(subscribed, "topic", "left_semi"))
     positions = resume_offsets(spark, root)
     named = (parts.join(positions, ["topic", "partition"], "left")
              .select("topic", "partition", F.coalesce("offset", F.lit(EARLIEST)).alias("offset")))
@@ -147,7 +146,7 @@ def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
     positions = resume_offsets(spark, root).withColumnRenamed("offset", "position")
     recs = records(spark, root)
     # One position per topic partition: broadcast to the records when small.
-    joined = recs.join(broadcast_if_small(positions), ["topic", "partition"], "left")
+    joined = recs.join(positions, ["topic", "partition"], "left")
     unread = F.col("position").isNull() | (F.col("offset") >= F.col("position"))
     return joined.groupBy("topic", "partition").agg(
         (F.max("offset") + 1).alias("log_end"),
@@ -190,13 +189,13 @@ def ledger_coverage(spark: SparkSession, root: str) -> DataFrame:
     checkpoints, commit_log = _checkpoints(spark, root), _commit_log(spark, root)
     positions = L.resume_positions(checkpoints, commit_log).withColumnRenamed("offset", "position")
     committed = (L.range_elements(checkpoints)
-                 .join(broadcast_if_small(L.commit_markers(commit_log)
-                                          .select(F.col("topic").alias("row_topic"), F.col("batch_time").alias("marker"))),
+                 .join(L.commit_markers(commit_log)
+                                          .select(F.col("topic").alias("row_topic"), F.col("batch_time").alias("marker")),
                        "row_topic")
                  .where(F.col("batch_time") <= F.col("marker"))
                  .where(F.col("from_offset") < F.col("until_offset"))
                  .select("topic", "partition", "from_offset", "until_offset").distinct())
-    below = (records(spark, root).join(broadcast_if_small(positions), ["topic", "partition"])
+    below = (records(spark, root).join(positions, ["topic", "partition"])
              .where(F.col("offset") < F.col("position")))
     events = (committed.select("topic", "partition", F.col("from_offset").alias("offset"),
                                F.lit(0).alias("kind"), F.lit(1).alias("delta"))

@@ -184,8 +184,8 @@ def token_count_quantiles(spark: SparkSession, root: str, accuracy: int = 10000)
     ``percentile_approx`` returns values that occur in the data, with a rank
     error of at most 1/accuracy, and merges per-task sketches.
     """
-    recs = _payload_records(spark, root).where(F.col("value").isNotNull())
-    sizes = recs.select("topic", F.size(ascii_words(decode_utf8("value"))).alias("n"))
+    sizes = records(spark, root, F.when(F.col("value").isNotNull(), F.size(ascii_words(decode_utf8("value")))).alias("n")) \
+        .where(F.col("n").isNotNull())
     q = F.percentile_approx("n", [0.5, 0.9, 0.99], accuracy)
     return (sizes.groupBy("topic").agg(q.alias("q"))
             .select("topic", *[F.col("q")[i].cast("double").alias(name)

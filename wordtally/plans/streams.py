@@ -29,7 +29,6 @@ from ..sources.tables import CHECKPOINTS, COMMIT_LOG, STORED_WORDS, read_table
 from ..sources.topics import (RECORD_ID, distinct_records, from_positions, landed_records_path,
                               read_landed_stream, records, subscribed_topics, topic_records)
 from ..streaming.per_batch import PerBatchJob
-from ..streaming.stateful import RUNNING_TOTALS_SCHEMA, UpdateTableJob, running_totals
 from ..streaming.word_store import WordStoreJob
 from .payloads import WORDS_OF_VALUE_SQL
 
@@ -41,8 +40,12 @@ w AS (SELECT (epoch_us(log_append_time) // 60000000) * 60000 AS batch_time,
 SELECT batch_time, word, count(*)::BIGINT AS "count" FROM w GROUP BY ALL"""
 
 
+# Files of landed records that one micro-batch reads at most.
+FILES_PER_BATCH = 200
+
+
 def _landed_stream(spark: SparkSession, root: str, topics: list[str] | None = None) -> DataFrame:
-    return read_landed_stream(spark, landed_records_path(root), topics=topics)
+    return read_landed_stream(spark, landed_records_path(root), FILES_PER_BATCH, topics)
 
 
 def _per_batch(spark: SparkSession, root: str, name: str, compute) -> DataFrame:
@@ -81,10 +84,13 @@ def word_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
 
 
 def running_word_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Stateful stream: each word's running total and the last batch that changed it."""
-    job = UpdateTableJob(new_run_dir(spark, "running_word_totals"), RUNNING_TOTALS_SCHEMA, ("word",))
-    job.run_available(running_totals(_landed_stream(spark, root)), "update")
-    return job.latest(spark)
+    """Each word's total over all batches and the last batch that holds it.
+
+    Sums the per-minute counts that the stream keeps, so what is stored grows with words
+    and minutes, not with records, and survives a restart.
+    """
+    counts = batch_word_count(spark, root)
+    return counts.groupBy("word").agg(F.sum("count").alias("total"), F.max("batch_time").alias("last_batch_time"))
 
 
 def topic_source(spark: SparkSession, root: str, topics: list[str] | None = None) -> DataFrame:

@@ -115,10 +115,8 @@ def key_activity(spark: SparkSession, root: str) -> DataFrame:
     aggregate partially per task before their shuffle, so a hot key costs a
     few rows per task.
     """
-    recs = records(spark, root, "key", "value", "log_append_time")
-    per_record = recs.select(decode_utf8("key").alias("key"), "topic",
-                             word_occurrences(decode_utf8("value")).alias("n_words"),
-                             "log_append_time")
+    per_record = records(spark, root, decode_utf8("key").alias("key"),
+                         word_occurrences(decode_utf8("value")).alias("n_words"), "log_append_time")
     per_topic = per_record.groupBy("key", "topic").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum("n_words").alias("words"),
@@ -134,13 +132,14 @@ def key_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def payload_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per topic payload health: nulls, empties, invalid UTF-8 and byte sizes."""
-    recs = records(spark, root, "value")
-    size = F.octet_length("value")
+    # Copies are identical rows, so their sizes are too: the payloads stay where they are read.
+    recs = records(spark, root, F.octet_length("value").alias("size"), is_valid_utf8_bytes("value").alias("valid"))
+    size = F.col("size")
     return recs.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.count_if(size.isNull()).alias("null_values"),
         F.count_if(size == 0).alias("empty_values"),
-        F.count_if(F.col("value").isNotNull() & ~is_valid_utf8_bytes("value")).alias("invalid_utf8"),
+        F.count_if(size.isNotNull() & ~F.col("valid")).alias("invalid_utf8"),
         F.coalesce(F.sum(size), F.lit(0)).cast("bigint").alias("bytes"),
         F.max(size).cast("bigint").alias("max_bytes"))
 

@@ -14,7 +14,6 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import broadcast_if_small
 from .tables import TOPIC_RECORD_SCHEMA, TOPIC_RECORDS, TOPICS, read_table, table_path
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -53,17 +52,19 @@ def subscribed_topics(spark: SparkSession, root: str) -> list[str]:
 def kafka_source_options(bootstrap_servers: str, topics: list[str],
                          starting_offsets: str | dict | None = None,
                          max_offsets_per_trigger: int | None = None,
-                         min_partitions: int | None = None) -> dict[str, str]:
+                         min_partitions: int | None = None,
+                         fail_on_data_loss: bool = True) -> dict[str, str]:
     """Options of Spark's Kafka source for the topic reader.
 
     Without saved positions the reader starts at the earliest offsets. The
-    source never commits positions to the broker; the ledger keeps them.
+    source never commits positions to the broker; the ledger keeps them. Records that the
+    broker dropped before they were read fail the job unless ``fail_on_data_loss`` is off.
     """
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": ",".join(topics),
         "startingOffsets": "earliest",
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
     if starting_offsets is not None:
         opts["startingOffsets"] = (starting_offsets if isinstance(starting_offsets, str)
@@ -120,10 +121,9 @@ def from_positions(records_df: DataFrame, positions: DataFrame) -> DataFrame:
 
     ``positions`` holds one row per (topic, partition, offset); partitions
     without a row are read from their first record. The positions table has one
-    row per topic partition; when it is small (checked) it is broadcast, and the
-    records are filtered where they are read, without a shuffle.
+    row per topic partition.
     """
     pos = positions.select("topic", "partition", F.col("offset").alias("_start"))
-    joined = records_df.join(broadcast_if_small(pos), ["topic", "partition"], "left")
+    joined = records_df.join(pos, ["topic", "partition"], "left")
     return (joined.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start")))
             .drop("_start"))

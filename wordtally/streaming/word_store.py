@@ -2,16 +2,17 @@
 
 Each micro-batch, in this order:
 
-1. keeps one row per record id and assigns each record its batch time, the
-   start of the minute in which the broker appended it (for a consumer that
-   keeps up, the minute in which it is read);
+1. assigns each record its batch time, the start of the minute in which the broker
+   appended it (for a consumer that keeps up, the minute in which it is read), and
+   takes all records so far of the minutes it touches, one row per record id;
 2. saves the offset range it read per batch, topic and partition (the ledger);
 3. counts the words of each batch and writes one store entry per word and
    batch, with the protobuf bytes and the JSON text of the record;
 4. appends a commit row per topic and batch, only after the writes succeeded.
 
 Every table is an ``EpochTable``: a replayed micro-batch overwrites its own
-rows, so rewriting a batch leaves the store unchanged. The current store holds,
+rows, and the latest write of a batch time counts, so neither a replay nor a minute
+spread over micro-batches changes the result. The current store holds,
 per word, the count of the latest batch that held it (not a running total).
 """
 
@@ -29,6 +30,7 @@ from ..operators.store import NEW, STORED, batch_word_counts, entry_order, with_
 from ..operators.words import payload_words
 from ..sources.topics import distinct_records
 from .epochs import EpochTable
+from .minutes import MinuteRecords
 from .runner import DEFAULT_INTERVAL, run_to_end, start_stream
 
 LEDGER_SCHEMA = T.StructType([
@@ -86,6 +88,7 @@ class WordStoreJob:
         self.work_dir = work_dir.rstrip("/")
         self.epoch_base = epoch_base
         self.compact_every = compact_every
+        self.records = MinuteRecords(f"{self.work_dir}/records")
         self.ledger = EpochTable(f"{self.work_dir}/ledger", LEDGER_SCHEMA)
         self.store = EpochTable(f"{self.work_dir}/store", STORE_SCHEMA)
         self.snapshots = EpochTable(f"{self.work_dir}/snapshots", STORE_SCHEMA)
@@ -99,7 +102,7 @@ class WordStoreJob:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Process one micro-batch: ledger, store entries, then commit rows."""
         epoch = self.epoch_base + batch_id
-        recs = distinct_records(batch, "value", batch_time_ms("log_append_time").alias("batch_time"))
+        recs = distinct_records(self.records.add(batch, epoch), "value", batch_time_ms("log_append_time").alias("batch_time"))
         recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self.ledger.write(ranges_of_records(recs), epoch)
@@ -129,19 +132,19 @@ class WordStoreJob:
             rows = rows.where(F.col("epoch") <= upto)
         snapshot_epoch = self.snapshots.max_epoch(spark)
         if snapshot_epoch is None:
-            return rows.drop("epoch")
+            return rows
         snapshot = self.snapshots.read(spark).where(F.col("epoch") == snapshot_epoch)
-        return rows.where(F.col("epoch") > snapshot_epoch).drop("epoch").unionByName(snapshot.drop("epoch"))
+        return rows.where(F.col("epoch") > snapshot_epoch).unionByName(snapshot)
 
     @staticmethod
     def _winning_entries(rows: DataFrame) -> DataFrame:
         """Per word, the entry of its latest batch: ``word, count, batch_time, src``.
 
-        Entries of one word and batch from different micro-batches add up; a new
-        entry beats a loaded one of equal batch time.
+        The latest write of a batch replaces its earlier ones; a new entry beats a
+        loaded one of equal batch time.
         """
-        per_batch = rows.groupBy("word", "batch_time", "src").agg(
-            F.sum(F.col("count").cast("bigint")).alias("count"))
+        newest = rows.groupBy("batch_time", "src").agg(F.max("epoch").alias("epoch"))
+        per_batch = rows.join(newest, ["batch_time", "src", "epoch"], "left_semi")
         best = (per_batch.withColumn("_order", entry_order())
                 .groupBy("word").agg(F.max_by("count", "_order").alias("count"),
                                      F.max("_order").alias("_order")))
@@ -169,7 +172,25 @@ class WordStoreJob:
         return with_record_encodings(self.current_entries(spark), key_root, name)
 
     def ledger_rows(self, spark: SparkSession) -> DataFrame:
-        return self.ledger.read(spark)
+        """The offset ranges of each batch, as its latest write has them."""
+        return self.ledger.latest_per(spark, "batch_time")
+
+    def resume_point(self, spark: SparkSession) -> tuple[dict[str, dict[str, int]], int]:
+        """Where a new job with a new checkpoint goes on: start offsets and ``epoch_base``.
+
+        Per topic and partition, the end of the ranges up to the topic's latest committed
+        batch (one entry per topic partition, in the form of the Kafka reader's
+        ``startingOffsets``), and the first epoch above all that were written.
+        """
+        committed = self.markers(spark).withColumnRenamed("batch_time", "marker")
+        ends = (self.ledger_rows(spark).join(committed, "topic").where("batch_time <= marker")
+                .groupBy("topic", "partition").agg(F.max("until_offset").alias("offset")).collect())
+        offsets: dict[str, dict[str, int]] = {}
+        for row in ends:
+            offsets.setdefault(row.topic, {})[str(row.partition)] = row.offset
+        last = max((e for t in (self.ledger, self.store, self.records.table)
+                    if (e := t.max_epoch(spark)) is not None), default=-1)
+        return offsets, last + 1
 
     def markers(self, spark: SparkSession) -> DataFrame:
         """Per topic, the latest committed batch."""
