@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+import zlib
 from collections import Counter, defaultdict
 from decimal import Decimal
 
@@ -497,3 +498,74 @@ def ledger_coverage(root: str) -> pd.DataFrame:
                     max(lost) if lost else None))
     return pd.DataFrame(out, columns=["topic", "partition", "position", "records_below", "uncovered",
                                       "first_uncovered", "last_uncovered"])
+
+
+def store_snapshot(root: str) -> pd.DataFrame:
+    best = {}
+    for r in load(root, "stored_words").itertuples(index=False):
+        record = None if r.record is None else bytes(r.record)
+        key = (r.batch_time, r.written_at, r[1], (r.record_json is not None, (r.record_json or "").encode()), (record is not None, record or b""))
+        if r.word not in best or key > best[r.word][0]:
+            best[r.word] = key, (r.word, r[1], r.batch_time, r.written_at,
+                                 None if record is None else record.hex().upper(), r.record_json)
+    return pd.DataFrame([row for _, row in best.values()],
+                        columns=["word", "count", "batch_time", "written_at", "record_hex", "record_json"])
+
+
+def store_backfill(root: str, day: str = "2026-03-04") -> pd.DataFrame:
+    start = int(pd.Timestamp(day, tz="UTC").timestamp() * 1000)
+    inside = range(start, start + 86_400_000)
+    topics = load(root, "topics")
+    subscribed = set(topics[topics.subscribed.fillna(False).astype(bool)].topic)
+    counts = Counter()
+    for r in records(root).itertuples(index=False):
+        if r.topic in subscribed and batch_ms(r.log_append_time) in inside:
+            counts.update((batch_ms(r.log_append_time), w) for w in words_of(r.value))
+    best = {}
+    for (batch, word), n in counts.items():
+        best[word] = max(best.get(word, (0,)), (batch, 0, n, True))
+    for r in load(root, "stored_words").itertuples(index=False):
+        if r.batch_time not in inside:
+            best[r.word] = max(best.get(r.word, (0,)), (r.batch_time, us(r.written_at), r[1], False))
+    return pd.DataFrame([(w, e[2], e[0], e[3]) for w, e in best.items()],
+                        columns=["word", "count", "batch_time", "rerun"])
+
+
+def topic_archive(root: str) -> pd.DataFrame:
+    days = defaultdict(list)
+    for r in records(root).itertuples(index=False):
+        day = pd.Timestamp(r.log_append_time).date()
+        days[r.topic, day, r.partition].append((r.offset, b"" if r.value is None else bytes(r.value)))
+    return pd.DataFrame(
+        [(*key, len(v), min(o for o, _ in v), max(o for o, _ in v), sum(len(b) for _, b in v),
+          sum(zlib.crc32(b) for _, b in v)) for key, v in days.items()],
+        columns=["topic", "day", "partition", "records", "first_offset", "last_offset", "value_bytes", "value_crc"])
+
+
+def message_text_word_count(root: str) -> pd.DataFrame:
+    topics = load(root, "topics")
+    as_json = set(topics[topics.payload_format == "json"].topic)
+    counts = Counter()
+    for r in records(root).itertuples(index=False):
+        if r.topic not in as_json or r.value is None:
+            continue
+        try:
+            doc = json.loads(bytes(r.value).decode("utf-8").removeprefix("\ufeff"))
+        except ValueError:
+            continue
+        if isinstance(doc, dict):
+            for name in ("text", "title", "subject", "body"):
+                if isinstance(doc.get(name), str):
+                    counts.update((r.topic, w) for w in WORD.findall(doc[name]))
+    return pd.DataFrame([(*k, n) for k, n in counts.items()], columns=["topic", "word", "count"])
+
+
+def ledger_roundtrip(root: str) -> pd.DataFrame:
+    topics = load(root, "topics")
+    subscribed = set(topics[topics.subscribed.fillna(False).astype(bool)].topic)
+    offsets = defaultdict(list)
+    for r in records(root).itertuples(index=False):
+        if r.topic in subscribed:
+            offsets[batch_ms(r.log_append_time), r.topic, r.partition].append(r.offset)
+    return pd.DataFrame([(*k, min(v), max(v) + 1) for k, v in offsets.items()],
+                        columns=["batch_time", "topic", "partition", "from_offset", "until_offset"])

@@ -12,7 +12,7 @@ import pytest
 
 import brute
 from compare import assert_same_rows
-from wordtally.plans import files, ledger, payloads, store, streams, topic_audit
+from wordtally.plans import files, ledger, messages, payloads, store, streams, topic_audit
 
 CASES = {
     "decode_payload": (topic_audit.decode_payload, brute.decode_payload),
@@ -32,6 +32,11 @@ CASES = {
     "topic_source_resume": (ledger.topic_source_resume, brute.topic_source_resume),
     "topic_source": (streams.topic_source, brute.topic_source),
     "keyed_upsert": (store.keyed_upsert, brute.keyed_upsert),
+    "store_snapshot": (store.store_snapshot, brute.store_snapshot),
+    "store_backfill": (store.store_backfill, brute.store_backfill),
+    "topic_archive": (topic_audit.topic_archive, brute.topic_archive),
+    "message_text_word_count": (messages.message_text_word_count, brute.message_text_word_count),
+    "ledger_roundtrip": (streams.ledger_roundtrip, brute.ledger_roundtrip),
     "store_record_check": (store.store_record_check, brute.store_record_check),
     "file_word_store": (files.file_word_store, brute.file_word_store),
     "batch_totals": (streams.batch_totals, brute.batch_totals),

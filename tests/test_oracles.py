@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows
 from duck_views import duck
-from wordtally.plans import files, ledger, payloads, store, streams, topic_audit
+from wordtally.plans import files, ledger, messages, payloads, store, streams, topic_audit
 
 ORACLES = {
     "word_count": (payloads.word_count, payloads.WORD_COUNT_SQL),
@@ -25,6 +25,7 @@ ORACLES = {
     "topic_partition_skew": (topic_audit.topic_partition_skew, topic_audit.TOPIC_PARTITION_SKEW_SQL),
     "payload_stats": (topic_audit.payload_stats, topic_audit.PAYLOAD_STATS_SQL),
     "late_record_stats": (topic_audit.late_record_stats, topic_audit.LATE_RECORD_STATS_SQL),
+    "word_bursts": (messages.word_bursts, messages.WORD_BURSTS_SQL),
     "text_lines": (files.text_lines_of_files, files.TEXT_LINES_SQL),
     "normalize_text": (files.normalize_text, files.NORMALIZE_TEXT_SQL),
     "split_tokens": (files.split_tokens, files.SPLIT_TOKENS_SQL),

@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from wordtally.operators.event_time import watermarked_window_counts
+from wordtally.operators.ledger import ranges_json, ranges_of_records
 from wordtally.operators.store import batch_word_counts, merge_entries
 from wordtally.operators.words import payload_words
 from wordtally.sources.tables import TOPIC_RECORD_SCHEMA
@@ -107,9 +108,8 @@ class FailingStoreJob(WordStoreJob):
 
     def handle(self, batch, batch_id):
         if batch_id == self.fail_on:
-            self.ledger.write(batch.select(
-                batch_time_ms("log_append_time").alias("batch_time"), "topic", "partition",
-                F.col("offset").alias("from_offset"), (F.col("offset") + 1).alias("until_offset")), batch_id)
+            self.ledger.write(ranges_json(ranges_of_records(
+                batch.withColumn("batch_time", batch_time_ms("log_append_time")))), batch_id)
             raise OSError("store unavailable")
         super().handle(batch, batch_id)
 

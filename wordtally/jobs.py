@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import files, ledger, payloads, store, streams, topic_audit
+from .plans import files, ledger, messages, payloads, store, streams, topic_audit
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -38,6 +38,9 @@ JOBS: dict[str, Job] = {
     "payload_stats": topic_audit.payload_stats,
     "duplicate_payloads": topic_audit.duplicate_payloads,
     "late_record_stats": topic_audit.late_record_stats,
+    "topic_archive": topic_audit.topic_archive,
+    "message_text_word_count": messages.message_text_word_count,
+    "word_bursts": messages.word_bursts,
     "text_lines": files.text_lines_of_files,
     "normalize_text": files.normalize_text,
     "split_tokens": files.split_tokens,
@@ -69,6 +72,8 @@ JOBS: dict[str, Job] = {
     "sum_by_key": store.sum_by_key,
     "store_record_check": store.store_record_check,
     "keyed_upsert": store.keyed_upsert,
+    "store_snapshot": store.store_snapshot,
+    "store_backfill": store.store_backfill,
     "batch_word_count": streams.batch_word_count,
     "batch_totals": streams.batch_totals,
     "top_words_per_batch": streams.top_words_per_batch,
@@ -78,6 +83,7 @@ JOBS: dict[str, Job] = {
     "topic_source": streams.topic_source,
     "stream_word_store": streams.stream_word_store,
     "stream_resume_word_store": streams.stream_resume_word_store,
+    "ledger_roundtrip": streams.ledger_roundtrip,
     "hourly_top_words": streams.hourly_top_words,
     "event_time_word_count": streams.event_time_word_count,
 }

@@ -27,6 +27,14 @@ def ranges_of_records(recs: DataFrame) -> DataFrame:
         (F.max("offset") + 1).alias("until_offset"))
 
 
+def ranges_json(ranges: DataFrame) -> DataFrame:
+    """``RANGE_COLUMNS`` rows in stored form: one JSON array per batch and topic."""
+    entry = F.struct("partition", F.struct("topic", "partition", F.col("from_offset").alias("fromOffset"),
+                                           F.col("until_offset").alias("untilOffset")).alias("r"))
+    per_topic = ranges.groupBy("batch_time", "topic").agg(F.array_sort(F.collect_list(entry)).alias("rs"))
+    return per_topic.select("batch_time", "topic", F.to_json(F.transform("rs", lambda x: x["r"])).alias("ranges"))
+
+
 def range_elements(checkpoints: DataFrame) -> DataFrame:
     """One row per usable element of the stored ranges arrays.
 
@@ -116,11 +124,8 @@ def ledger_json(recs: DataFrame) -> DataFrame:
     position = F.coalesce(F.last("until_offset", ignorenulls=True).over(before), F.col("least"))
     filled = (filled.withColumn("_pos", position)
               .select("batch_time", "topic", "partition",
-                      F.coalesce("from_offset", "_pos").alias("fromOffset"),
-                      F.coalesce("until_offset", "_pos").alias("untilOffset")))
-    entry = F.struct("partition", F.struct("topic", "partition", "fromOffset", "untilOffset").alias("r"))
-    per_topic = filled.groupBy("batch_time", "topic").agg(F.array_sort(F.collect_list(entry)).alias("rs"))
-    return per_topic.select(
+                      F.coalesce("from_offset", "_pos").alias("from_offset"),
+                      F.coalesce("until_offset", "_pos").alias("until_offset")))
+    return ranges_json(filled).select(
         F.concat(F.col("batch_time").cast("string"), F.lit("_"), F.col("topic")).alias("file_key"),
-        "batch_time", "topic",
-        F.to_json(F.transform("rs", lambda x: x["r"])).alias("ranges"))
+        "batch_time", "topic", "ranges")

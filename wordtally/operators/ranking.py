@@ -7,7 +7,9 @@ Rows whose value is at least the k-th largest value are kept, and each gets
 A window over all rows would move every row into one task. Ranks are instead
 computed over the distinct values with their multiplicities: per group there are
 at most sqrt(2 * total) distinct counts, because distinct counts c_1 < c_2 < ...
-sum to at most the total. Only rows holding a kept value are joined back.
+sum to at most the total. With groups, each group's kept values and their ranks
+(at most k) form one row, so rows are joined by group alone: a value that very many rows
+share, such as a count of 1, never becomes a join key.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 def top_k_with_ties(df: DataFrame, value: str, k: int, group: tuple[str, ...] = ()) -> DataFrame:
     """Rows of ``df`` whose ``value`` ranks within the top ``k`` of their group."""
-    levels = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+    levels = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
     if not group:
         # No group: the k largest distinct values decide everything, and
         # TakeOrderedAndProject keeps at most k rows per task.
@@ -31,5 +33,7 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, group: tuple[str, ...] =
     if not group:
         # At most k rows: a proven bound, so the side is broadcast and the
         # ranked rows are matched where they are, without a shuffle.
-        ranked = F.broadcast(ranked)
-    return df.join(ranked, [*group, value])
+        return df.join(F.broadcast(ranked), value)
+    ranks = ranked.groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct(value, "rank"))).alias("_ranks"))
+    return (df.join(ranks, [*group]).withColumn("rank", F.col("_ranks")[F.col(value)])
+            .where(F.col("rank").isNotNull()).drop("_ranks"))

@@ -21,8 +21,8 @@ STORED, NEW = 0, 1
 
 def latest_stored_entries(stored: DataFrame) -> DataFrame:
     """Per word (empty word included), the stored row with the greatest batch_time,
-    then written_at, then count, then record_json. Identical rows count once."""
-    order = F.struct("batch_time", "written_at", "count", "record_json")
+    then written_at, then count, then record_json, then record."""
+    order = F.struct("batch_time", "written_at", "count", "record_json", "record")
     cols = F.struct("count", "batch_time", "written_at", "record", "record_json")
     latest = stored.groupBy("word").agg(F.max_by(cols, order).alias("e"))
     return latest.select("word", "e.*")

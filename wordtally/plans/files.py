@@ -15,7 +15,7 @@ from ..functions.text import (contains_keyword, normalize_ascii, split_at_spaces
                               strip_one_cr, word_occurrences)
 from ..operators.words import count_words, explode_words
 from ..session import new_run_dir
-from ..sources.text_files import file_lines, text_lines
+from ..sources.text_files import file_lines, read_text_files, text_lines
 
 # DuckDB fragments of the oracle queries.
 STRIP_CR_SQL = "regexp_replace(line, chr(13) || '$', '')"
@@ -161,6 +161,12 @@ def write_word_store(entries: DataFrame, out_dir: str) -> None:
     entries.write.mode("errorifexists").parquet(out_dir)
 
 
+def text_folder_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of each text file at ``folder``, a file or a folder with any files below it."""
+    lines = read_text_files(spark, folder)
+    return count_words(explode_words(lines, "line", "path"), "path")
+
+
 def file_word_store(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Count the words of all files and store one protobuf and one JSON entry per word.
 

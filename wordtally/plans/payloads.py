@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.clock import utc_date
-from ..functions.records import (json_key, legacy_record_json, protobuf_hex, record_json,
+from ..functions.records import (json_key, legacy_record_json, protobuf_bytes, record_json,
                                  record_key, to_int32)
 from ..functions.text import ascii_words, decode_utf8
 from ..operators.ranking import top_k_with_ties
 from ..operators.words import count_words, initial_stats, payload_words
+from ..session import new_run_dir
 from ..sources.topics import records
 
 # DuckDB fragments of the oracle queries. A blob cast to VARCHAR shows every
@@ -198,9 +199,10 @@ def word_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def protobuf_export(spark: SparkSession, root: str) -> DataFrame:
-    """Each word record with the upper-case hex of its protobuf bytes."""
-    recs = word_records(spark, root)
-    return recs.select("word", "count", protobuf_hex("word", "count").alias("record_hex"))
+    """Store each word record as protobuf bytes in a binary column; return them as upper-case hex."""
+    out_dir = new_run_dir(spark, "protobuf_export")
+    word_records(spark, root).withColumn("record", protobuf_bytes("word", "count")).write.parquet(out_dir)
+    return spark.read.parquet(out_dir).select("word", "count", F.hex("record").alias("record_hex"))
 
 
 def json_export(spark: SparkSession, root: str) -> DataFrame:

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.clock import batch_time_ms
-from ..functions.records import protobuf_bytes
-from ..operators.store import batch_word_counts, latest_stored_entries, merge_entries
+from ..functions.clock import DAY_US, batch_time_ms
+from ..functions.records import protobuf_bytes, record_json, to_int32
+from ..operators.store import NEW, batch_word_counts, latest_stored_entries
 from ..operators.words import payload_words
-from ..sources.tables import STORED_WORDS, read_table
+from ..session import new_run_dir
+from ..sources.tables import STORED_WORDS, TOPICS, read_table
 from ..sources.topics import records
+from ..streaming.snapshots import StoreHistory
+from ..streaming.word_store import WordStoreJob, store_rows
 
 SUM_BY_KEY_SQL = """
 WITH d AS (SELECT DISTINCT * FROM stored_words)
@@ -70,6 +75,43 @@ def new_batch_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyed_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the topics' per-batch word counts into the existing store."""
-    stored = latest_stored_entries(_stored(spark, root))
-    return merge_entries(stored, new_batch_counts(spark, root))
+    """Merge the topics' per-batch word counts into the existing store.
+
+    Both are written to the store table, the existing entries first, and the current entries
+    read back. Writing the same batches again replaces their own rows.
+    """
+    job = WordStoreJob(new_run_dir(spark, "keyed_upsert"))
+    job.seed_store(latest_stored_entries(_stored(spark, root)), epoch=0)
+    job.store.write(store_rows(new_batch_counts(spark, root), NEW), 1)
+    return job.current_entries(spark)
+
+
+def store_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Compact the write history into one snapshot of the latest entry per word and read it."""
+    history = StoreHistory(new_run_dir(spark, "store_snapshot"))
+    history.write(_stored(spark, root), 0)
+    history.snapshot(spark, 0)
+    return history.current(spark).select("word", "count", "batch_time", "written_at",
+                                         F.hex("record").alias("record_hex"), "record_json")
+
+
+def store_backfill(spark: SparkSession, root: str, day: str = "2026-03-04") -> DataFrame:
+    """The store after the batches of ``day`` (UTC) were run again over the subscribed topics.
+
+    The new entries, with their protobuf and JSON records, are written as one piece and take
+    the place of everything written for the day, also where the new run lacks a word or batch.
+    """
+    start = int(dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    of_day = F.col("batch_time").between(start, start + DAY_US // 1000 - 1)
+    subscribed = read_table(spark, root, TOPICS).where("subscribed").select("topic")
+    recs = records(spark, root, "value", batch_time_ms("log_append_time").alias("batch_time")).where(of_day)
+    counts = batch_word_counts(payload_words(recs.join(subscribed, "topic", "left_semi"), "batch_time"))
+    entries = counts.select("word", to_int32("count").alias("count"), "batch_time",
+                            F.current_timestamp().alias("written_at"))
+    path = new_run_dir(spark, "store_backfill")
+    entries.select("*", protobuf_bytes("word", "count").alias("record"),
+                   record_json("word", "count").alias("record_json")).write.parquet(path)
+    kept = _stored(spark, root).where(~of_day).withColumn("rerun", F.lit(False))
+    rows = kept.unionByName(spark.read.parquet(path).withColumn("rerun", F.lit(True)))
+    latest = rows.groupBy("word").agg(F.max(F.struct("batch_time", "written_at", "count", "rerun")).alias("e"))
+    return latest.select("word", "e.count", "e.batch_time", "e.rerun")

@@ -16,11 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.clock import hour_start
+from ..functions.clock import batch_time_ms, hour_start
 from ..functions.text import decode_utf8
 from ..operators import batches as B
 from ..operators.event_time import watermarked_window_counts
-from ..operators.ledger import resume_positions
+from ..operators.ledger import ranges_of_records, resume_positions
 from ..operators.ranking import top_k_with_ties
 from ..operators.store import latest_stored_entries
 from ..operators.words import count_words, payload_words
@@ -139,6 +139,23 @@ def stream_resume_word_store(spark: SparkSession, root: str) -> DataFrame:
     return job.current_entries(spark)
 
 
+def ledger_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """The offset ranges that the streaming job's stored ledger texts name.
+
+    Fails if they aren't the ranges of the records themselves.
+    """
+    topics = subscribed_topics(spark, root)
+    job = WordStoreJob(new_run_dir(spark, "ledger_roundtrip"))
+    job.run_available(_landed_stream(spark, root, topics))
+    stored = job.ledger_rows(spark).where("from_offset < until_offset")
+    recs = records(spark, root, batch_time_ms("log_append_time").alias("batch_time")).where(F.col("topic").isin(topics))
+    direct = ranges_of_records(recs).select(*stored.columns)
+    wrong = stored.exceptAll(direct).unionByName(direct.exceptAll(stored)).first()
+    if wrong:
+        raise ValueError(f"the stored ledger differs from the records at {wrong}")
+    return stored
+
+
 def hourly_top_words(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent words of every UTC hour of arrival, ties kept."""
     recs = records(spark, root, "value", hour_start("log_append_time").alias("hour_start"))

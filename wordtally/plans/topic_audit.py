@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from ..functions.clock import hour_start, seconds_between
 from ..functions.text import contains_keyword, decode_utf8, is_valid_utf8_bytes, word_occurrences
 from ..operators.sequences import successive_pairs
+from ..session import new_run_dir
 from ..sources.tables import TOPIC_RECORD_SCHEMA
 from ..sources.topics import RECORD_ID, records, topic_records
+from ..streaming.archive import TopicArchive, manifest
 
 # Offsets per bucket when looking for holes: a hot partition is cut into
 # buckets of this many offsets, so no task holds a whole partition.
@@ -162,3 +164,10 @@ def late_record_stats(spark: SparkSession, root: str, late_after_s: float = 600.
         F.count_if(F.col("lateness_s") > late_after_s).alias("late"),
         F.count_if(F.col("lateness_s") < 0).alias("ahead"),
         F.max("lateness_s").alias("max_lateness_s"))
+
+
+def topic_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every record once by topic and day; return the manifest of what was written."""
+    archive = TopicArchive(new_run_dir(spark, "topic_archive"))
+    archive.add(topic_records(spark, root))
+    return manifest(archive.read(spark))

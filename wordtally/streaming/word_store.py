@@ -5,7 +5,7 @@ Each micro-batch, in this order:
 1. assigns each record its batch time, the start of the minute in which the broker
    appended it (for a consumer that keeps up, the minute in which it is read), and
    takes all records so far of the minutes it touches, one row per record id;
-2. saves the offset range it read per batch, topic and partition (the ledger);
+2. saves the offset ranges it read, per batch and topic as one JSON array (the ledger);
 3. counts the words of each batch and writes one store entry per word and
    batch, with the protobuf bytes and the JSON text of the record;
 4. appends a commit row per topic and batch, only after the writes succeeded.
@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from ..functions.clock import batch_time_ms
 from ..functions.records import protobuf_bytes, record_json, to_int32
-from ..operators.ledger import ranges_of_records
+from ..operators.ledger import ledger_ranges, ranges_json, ranges_of_records
 from ..operators.store import NEW, STORED, batch_word_counts, entry_order, with_record_encodings
 from ..operators.words import payload_words
 from ..sources.topics import distinct_records
@@ -36,9 +36,7 @@ from .runner import DEFAULT_INTERVAL, run_to_end, start_stream
 LEDGER_SCHEMA = T.StructType([
     T.StructField("batch_time", T.LongType()),
     T.StructField("topic", T.StringType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("from_offset", T.LongType()),
-    T.StructField("until_offset", T.LongType()),
+    T.StructField("ranges", T.StringType()),
 ])
 
 STORE_SCHEMA = T.StructType([
@@ -105,7 +103,7 @@ class WordStoreJob:
         recs = distinct_records(self.records.add(batch, epoch), "value", batch_time_ms("log_append_time").alias("batch_time"))
         recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self.ledger.write(ranges_of_records(recs), epoch)
+            self.ledger.write(ranges_json(ranges_of_records(recs)), epoch)
             counts = batch_word_counts(payload_words(recs, "batch_time"))
             self.store.write(store_rows(counts, NEW), epoch)
             commits = (recs.select("topic", "batch_time").distinct()
@@ -130,7 +128,8 @@ class WordStoreJob:
         rows = self.store.read(spark)
         if upto is not None:
             rows = rows.where(F.col("epoch") <= upto)
-        snapshot_epoch = self.snapshots.max_epoch(spark)
+        # Never the snapshot being written: a repeated compaction replaces it.
+        snapshot_epoch = self.snapshots.last_complete(spark, None if upto is None else upto - 1)
         if snapshot_epoch is None:
             return rows
         snapshot = self.snapshots.read(spark).where(F.col("epoch") == snapshot_epoch)
@@ -172,8 +171,8 @@ class WordStoreJob:
         return with_record_encodings(self.current_entries(spark), key_root, name)
 
     def ledger_rows(self, spark: SparkSession) -> DataFrame:
-        """The offset ranges of each batch, as its latest write has them."""
-        return self.ledger.latest_per(spark, "batch_time")
+        """The offset ranges of each batch, read back from the text of its latest write."""
+        return ledger_ranges(self.ledger.latest_per(spark, "batch_time"))
 
     def resume_point(self, spark: SparkSession) -> tuple[dict[str, dict[str, int]], int]:
         """Where a new job with a new checkpoint goes on: start offsets and ``epoch_base``.
