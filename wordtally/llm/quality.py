@@ -78,26 +78,34 @@ class View:
     shift: float = 0.0
 
     def log_odds(self, features: np.ndarray) -> np.ndarray:
-        x = (features - self.center) / self.scale
-        return np.clip(self.slope * (x @ self.weights[:-1] + self.weights[-1]) + self.shift, -12, 12)
+        weights = self.weights[:-1] / self.scale
+        odds = features @ weights.astype(features.dtype) + (self.weights[-1] - self.center @ weights)
+        return np.clip(self.slope * odds + self.shift, -12, 12)
 
 
-def _fit(features: np.ndarray, labels: np.ndarray, decay: float, steps: int = 300) -> np.ndarray:
-    """Weights and bias of a logistic regression in which both classes weigh the same."""
-    x = np.column_stack((features, np.ones(len(features))))
+def _fit(x: np.ndarray, labels: np.ndarray, decay: float, steps: int = 300) -> np.ndarray:
+    """Weights of a logistic regression in which both classes weigh the same.
+
+    The last column of ``x`` holds ones and its weight is the bias.
+    """
     share = np.where(labels == 1, 0.5 / max((labels == 1).sum(), 1), 0.5 / max((labels == 0).sum(), 1))
     w, m, v = np.zeros(x.shape[1]), np.zeros(x.shape[1]), np.zeros(x.shape[1])
     for step in range(1, steps + 1):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        g = x.T @ (share * (p - labels)) + decay * w
+        p = 1 / (1 + np.exp(-np.clip(x @ w.astype(x.dtype), -30, 30)))
+        g = x.T @ (share * (p - labels)).astype(x.dtype) + decay * w
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
         w -= 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
     return w
 
 
 def _learn(features: np.ndarray, labels: np.ndarray) -> View:
-    center, scale = features.mean(axis=0), features.std(axis=0) + 0.01
-    return View(center, scale, _fit((features - center) / scale, labels, decay=1e-3))
+    center = features.mean(axis=0, dtype=float)
+    # The one copy of the features: scaled in place, it serves for all steps.
+    x = np.ones((len(features), features.shape[1] + 1), features.dtype)
+    np.subtract(features, center, out=x[:, :-1], casting="same_kind")
+    scale = np.sqrt(np.einsum("ij,ij->j", x[:, :-1], x[:, :-1]) / max(len(x), 1)).astype(float) + 0.01
+    x[:, :-1] /= scale
+    return View(center, scale, _fit(x, labels, decay=1e-3))
 
 
 def co_train(views: list[np.ndarray], labels: np.ndarray, unlabelled: list[np.ndarray]) -> list[View]:
@@ -116,7 +124,8 @@ def co_train(views: list[np.ndarray], labels: np.ndarray, unlabelled: list[np.nd
         models = [_learn(*t) for t in taught]
     for model, view in zip(models, views):
         if len(set(labels[check])) == 2:
-            slope, shift = _fit(model.log_odds(view[check])[:, None] / 4, labels[check], decay=1e-3)
+            slope, shift = _fit(np.column_stack((model.log_odds(view[check]) / 4, np.ones(check.sum()))),
+                                labels[check], decay=1e-3)
             model.slope, model.shift = max(slope / 4, 0.05), shift
     return models
 
@@ -147,10 +156,11 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> list[View]:
     rows = (labelled.unionByName(others).orderBy(F.xxhash64("doc_id"), "label")
             .mapInArrow(_feature_rows, "label int, content binary, metadata binary").collect())
     kinds = np.array([r["label"] for r in rows])
-    views = [np.array([np.frombuffer(r[c], np.float16) for r in rows], float) for c in ("content", "metadata")] \
-        if rows else []
     if not {0, 1} <= set(kinds.tolist()):
         return []
+    views = [np.frombuffer(b"".join(r[c] for r in rows), np.float16).reshape(len(rows), -1).astype(np.float32)
+             for c in ("content", "metadata")]
+    del rows
     return co_train([v[kinds >= 0] for v in views], kinds[kinds >= 0].astype(float), [v[kinds < 0] for v in views])
 
 
