@@ -124,6 +124,21 @@ def test_a_large_group_of_near_copies_is_one_group(spark):
     assert tuple(found) == (0, 1)
 
 
+def test_all_separately_edited_copies_join_their_original(spark):
+    """The copies are less like each other than the threshold, so only the original joins them."""
+    draw, base = random.Random(12), prose(2, 200)
+    rows = [(500, " ".join(base), "a")]
+    for i in [*range(500), *range(501, 1001)]:
+        words = list(base)
+        for at in draw.sample(range(5, 195), 4):
+            words[at] = "x%d" % draw.randrange(10**9)
+        rows.append((i, " ".join(words), "a"))
+    # Each copy alone with the original is one group, so all of them are.
+    assert all(set(brute_groups([rows[0], copy])[0].values()) == {min(500, copy[0])} for copy in rows[1:])
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(table(spark, rows)).collect()}
+    assert found == {i: 0 for i in range(1001)}
+
+
 # --- token files ------------------------------------------------------------
 
 TEXTS = [None, "", "it's a dog's. life!!! ok...", "É. à,, b.c..d x1.5 5.6 ''s", "<|endoftext|> a<|endoftext|>b", "\x1c a\x85b c",

@@ -10,9 +10,10 @@ of their union. The steps:
    so each one's candidates are its neighbours, as far as the common prefix is long
    enough. Where many documents crowd together the neighbours share more values;
    the depth follows the region by itself.
-3. Candidates whose signatures agree enough are confirmed on the full sets. First
-   each node's most alike candidate is; then, of all others, those whose ends are not in
-   one group yet, as only they can change the result.
+3. Each node's most alike candidate is confirmed on the full sets, which finds most groups.
+4. Neighbours are only a few of the rows that share a prefix. So wherever nodes of different
+   groups share one, all of them are compared, too, however many there are: an original
+   may have more copies than neighbours.
 """
 
 from __future__ import annotations
@@ -37,9 +38,10 @@ TREES = 16
 NEIGHBOURS = 4
 # Shortest common prefix of neighbours, in values of 16 bits.
 MIN_DEPTH = 2
-# Candidates' signatures agree in this share of values at least. A pair at the
-# threshold of 0.75 falls below it once in about 10,000 times.
+# Neighbours whose signatures agree in a smaller share of values aren't worth a look at their texts.
 MIN_AGREEMENT = 0.55
+# Rows that share a prefix are compared in blocks of about so many shingles.
+BLOCK_SHINGLES = 250_000
 
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, (2, VALUES), dtype=np.uint64) | np.uint64(1)
 _ORDERS = [np.random.default_rng(100 + t).permutation(VALUES) for t in range(TREES)]
@@ -155,6 +157,79 @@ def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     return both.mapInArrow(lambda x: _confirmed(x, words, percent), "a long, b long")
 
 
+def _by_likeness(values: np.ndarray) -> np.ndarray:
+    """Order of signatures, those first that agree most with the most common values."""
+    usual = np.zeros(VALUES, values.dtype)
+    for i in range(VALUES):
+        found, count = np.unique(values[:, i], return_counts=True)
+        usual[i] = found[count.argmax()]
+    return np.argsort(-(values == usual).sum(axis=1), kind="stable")
+
+
+def linked_rows(sets: list[np.ndarray], values: np.ndarray, group: np.ndarray, side: np.ndarray,
+                percent: int) -> list[tuple[int, int]]:
+    """Links that join all groups with a pair of rows alike enough.
+
+    ``side`` is the block of each row; if there are two, only pairs across them count.
+    An original is more like its copies than they are like each other. It comes early,
+    joins them, and leaves few pairs to compare.
+    """
+    sizes = np.array([len(x) for x in sets])
+    ids = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(sizes)[:-1])
+    own = np.zeros(max(x.max() for x in ids) + 1, bool)
+    group, links, two_sides = group.copy(), [], side.min() != side.max()
+    open_rows = np.ones(len(sets), bool)
+    for row in _by_likeness(values) if len(sets) > 8 else range(len(sets)):
+        open_rows[row] = False
+        near = open_rows & (group != group[row])
+        near &= 100 * np.minimum(sizes, sizes[row]) >= percent * np.maximum(sizes, sizes[row])
+        if two_sides:
+            near &= side != side[row]
+        at = np.flatnonzero(near)
+        if not len(at):
+            continue
+        own[ids[row]] = True
+        starts = np.cumsum(sizes[at]) - sizes[at]
+        both = np.add.reduceat(own[np.concatenate([ids[i] for i in at])], starts, dtype=np.int64)
+        own[ids[row]] = False
+        at = at[100 * both >= percent * (sizes[at] + sizes[row] - both)]
+        joined, first = np.unique(group[at], return_index=True)
+        links += [(row, i) for i in at[first]]
+        group[np.isin(group, joined)] = group[row]
+    return links
+
+
+def _block_links(rows: pa.Table, words: int, percent: int) -> pa.Table:
+    node = rows["node"].to_numpy()
+    sets = [shingle_set((x or "").encode(), words) for x in rows["text"].to_pylist()]
+    values = np.frombuffer(b"".join(rows["signature"].to_pylist()), ">u2").reshape(-1, VALUES)
+    links = linked_rows(sets, values, rows["component"].to_numpy(), rows["own"].to_numpy(), percent)
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": node[a], "b": node[b]})
+
+
+def links_between_groups(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all groups with alike nodes that share a prefix in any tree.
+
+    ``nodes`` has node, component, n_shingles and signature. Rows that share a prefix are dealt
+    into blocks, and each two blocks meet in a task of their own.
+    """
+    prefixes = [F.concat(*(F.substring("signature", 2 * int(i) + 1, 2) for i in order[:MIN_DEPTH])) for order in _ORDERS]
+    places = nodes.select("node", "component", "n_shingles", F.posexplode(F.array(*prefixes)).alias("tree", "prefix"))
+    shared = stored(places.groupBy("tree", "prefix").agg(
+        F.sum("n_shingles").alias("size"), F.min("component").alias("least"), F.max("component").alias("last"))
+        .where("least <> last").select("tree", "prefix", F.ceil(F.col("size") / BLOCK_SHINGLES).alias("blocks")), "shared-prefixes")
+    met = (places.join(shared, ["tree", "prefix"])
+           .withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+           .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+           .select("node", "tree", "prefix", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    met = stored(met.distinct(), "shared-prefixes")
+    needed = texts.join(met.select("node").distinct(), "node", "left_semi").dropDuplicates(["node", "text"])
+    full = needed.join(nodes.select("node", "component", "signature").dropDuplicates(["node"]), "node")
+    return (met.join(full, "node").groupBy("tree", "prefix", "low", "high")
+            .applyInArrow(lambda x: _block_links(x, words, percent), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles overlap by ``percent`` or more.
@@ -187,11 +262,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     same_id = of_id.join(several, "doc_id").select("a", F.col("node").alias("b"))
     links = stored(_confirm(nearest, texts, words, percent), "links")
     groups = components(links)
-    other = pairs.join(nearest, ["a", "b"], "left_anti") \
-        .join(groups.select(F.col("node").alias("a"), F.col("component").alias("group_a")), "a", "left") \
-        .join(groups.select(F.col("node").alias("b"), F.col("component").alias("group_b")), "b", "left") \
-        .where("coalesce(group_a, a) <> coalesce(group_b, b)").select("a", "b")
-    more = stored(_confirm(other, texts, words, percent), "links")
+    grouped = named.join(nodes.withColumnRenamed("node", "doc_id"), ["set_key", "doc_id"], "left_semi") \
+        .select(F.col("doc_id").alias("node"), "n_shingles", "signature").distinct() \
+        .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    more = stored(links_between_groups(grouped, texts, words, percent), "links")
     groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more).union(same_id))
 
     return (features.withColumn("set_key", F.expr("if(doc_id is not null and n_shingles > 0, set_key, null)"))
