@@ -218,6 +218,15 @@ def test_questions_are_found_with_other_values(spark):
     assert leaks(spark, texts) == {(1, 1), (3, 1), (None, 1)}
 
 
+def test_short_questions_and_sums_are_found(spark):
+    asked = ["Who wrote Hamlet?", "What is 12 + 7 * 3 - 4 + 18 / 6 - 5 + 2?"]
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    texts = ["Now then. " + asked[0] + " Nobody knows.", "Question: " + asked[1], "Who wrote Macbeth?",
+             "What is 13 + 8 * 4 - 5 + 19 / 7 - 6 + 3?"]
+    found = decontamination.find_leaks(table(spark, [(i, t, "a") for i, t in enumerate(texts)]), items).collect()
+    assert {(r.doc_id, r.item_id, r.share) for r in found} == {(0, 0, 1.0), (1, 1, 1.0)}
+
+
 def test_leaking_documents_go(spark):
     docs = table(spark, [(1, QUESTION, "a"), (1, "another text of the same id", "a"), (2, None, "a")])
     items = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")

@@ -47,20 +47,38 @@ def _templates(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(F.when(w.startswith(MARK), F.substring(w, 1, 2)).otherwise(w)))
 
 
-def _windows(templates: Column) -> Column:
+def _plain(words: Column) -> Column:
+    """Hash of each word or value, never equal to a template's."""
+    return F.transform(words, lambda w: F.xxhash64(
+        F.lit("plain"), F.when(w.startswith(MARK), F.substring(w, 3, 2**30)).otherwise(w)))
+
+
+def _windows(templates: Column, width: int | Column = WINDOW_WORDS) -> Column:
     """Hash of each window of template words."""
-    last = F.size(templates) - WINDOW_WORDS + 1
+    last = F.size(templates) - width + 1
     return F.when(last >= 1, F.transform(
-        F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(templates, i, WINDOW_WORDS)))) \
+        F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(templates, i, width)))) \
         .otherwise(F.array().cast("array<bigint>"))
 
 
 def _item_windows(questions: DataFrame) -> DataFrame:
-    """(item_id, n_windows, place, window) of questions given by item_id and item_words."""
-    placed = questions.withColumn("windows", _windows(_templates(F.col("item_words")))) \
-        .select("item_id", "item_words", F.size("windows").alias("n_windows"), F.posexplode("windows").alias("place", "window"))
-    literal = F.size(F.filter(F.slice("item_words", F.col("place") + 1, WINDOW_WORDS), lambda w: ~w.startswith(MARK)))
-    return placed.where(literal >= LITERAL_WORDS).drop("item_words")
+    """(item_id, n_windows, width, plain, place, window) of questions given by item_id and item_words.
+
+    Where too few windows have enough literal words, as in short questions and sums, the
+    values stay in the windows; an item shorter than a window is one.
+    """
+    words = F.col("item_words")
+    used = F.filter(F.transform(_windows(_templates(words)), lambda x, i: F.struct(
+        i.alias("place"), x.alias("window"), F.size(F.filter(F.slice(words, i + 1, WINDOW_WORDS), lambda w: ~w.startswith(MARK)))
+        .alias("literal"))), lambda x: x["literal"] >= LITERAL_WORDS)
+    width = F.least(F.size(words), F.lit(WINDOW_WORDS))
+    sized = (questions.where(F.size(words) > 0).withColumn("used", used).withColumn("width", width)
+             .withColumn("plain", (F.size("used") == 0) | (F.size("used") < MIN_SHARE * (F.size(words) - WINDOW_WORDS + 1))))
+    template = sized.where("not plain").select("item_id", F.size("used").alias("n_windows"), "width", "plain", F.explode("used").alias("x")) \
+        .select("item_id", "n_windows", "width", "plain", "x.place", "x.window")
+    plain = sized.where("plain").withColumn("windows", _windows(_plain(words), F.col("width"))) \
+        .select("item_id", F.size("windows").alias("n_windows"), "width", "plain", F.posexplode("windows").alias("place", "window"))
+    return template.unionByName(plain)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -69,8 +87,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
 
     Returns one row per document and item: doc_id, doc_key (hash of id and text),
     item_id, share (of the item's windows found in one alignment), first_word
-    (where the document's first one starts) and consistent (share of corresponding placeholder values, 1 without any). Null texts and items with fewer than
-    ``WINDOW_WORDS`` words match nothing; repeated rows give one result; documents
+    (where the document's first one starts) and consistent (share of corresponding placeholder values, 1 without any). Null texts and items without
+    words match nothing; repeated rows give one result; documents
     without an id are found, too, and keep their null id.
     """
     questions = stored(benchmark.select(F.col(item_id).alias("item_id"), marked_words(F.col(item_text).cast("string"))
@@ -78,11 +96,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     items = stored(_item_windows(questions), "benchmark-windows")
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")) \
         .withColumn("doc_key", F.xxhash64("doc_id", "text"))
-    windows = (source.select("doc_id", "doc_key", marked_words(F.col("text")).alias("words"))
-               .select("doc_id", "doc_key", _templates(F.col("words")).alias("template"))
+    words = source.select("doc_id", "doc_key", marked_words(F.col("text")).alias("words"))
+    windows = (words.select("doc_id", "doc_key", _templates(F.col("words")).alias("template"))
                .select("doc_id", "doc_key", F.posexplode(_windows(F.col("template"))).alias("at", "window")))
+    # Widths of windows with values: none for most benchmarks, WINDOW_WORDS at most.
+    for width in sorted(r.width for r in items.where("plain").select("width").distinct().collect()):
+        windows = windows.union(words.select("doc_id", "doc_key", _plain(F.col("words")).alias("plain"))
+                                .select("doc_id", "doc_key", F.posexplode(_windows(F.col("plain"), width))))
     hits = windows.join(items, "window")
-    aligned = (hits.groupBy("doc_id", "doc_key", "item_id", "n_windows", (F.col("at") - F.col("place")).alias("shift"))
+    aligned = (hits.groupBy("doc_id", "doc_key", "item_id", "n_windows", "width", (F.col("at") - F.col("place")).alias("shift"))
                .agg(F.countDistinct("place").alias("found"), F.min("at").alias("first_word"),
                     F.min("place").alias("from_place"), F.max("place").alias("to_place"))
                .where(F.col("found") >= MIN_SHARE * F.col("n_windows")))
@@ -91,7 +113,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     # Values behind the placeholders between the first and the last shared window.
     texts = (source.join(aligned.select("doc_key").distinct(), "doc_key", "left_semi").dropDuplicates(["doc_key"])
              .select("doc_key", marked_words(F.col("text")).alias("words")))
-    length = F.col("to_place") - F.col("from_place") + WINDOW_WORDS
+    length = F.col("to_place") - F.col("from_place") + F.col("width")
     both = (aligned.join(texts, "doc_key").join(questions, "item_id")
             .withColumn("pairs", F.arrays_zip(
                 F.slice("item_words", F.col("from_place") + 1, length).alias("asked"),
