@@ -65,6 +65,13 @@ def test_main_text_of_a_page(spark):
     assert main_text.main_texts(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("tag", ["<svg class=x />", "<button>no", "<select-box>", "<template/>", "<svg><g><path d=1></g></svg>",
+                                 "<select><option>no<option>no</select>", "<button><b>no</b></button>"])
+def test_text_after_controls_and_drawings_stays(tag):
+    found = main_text.page_blocks(f"<article><p>One.</p>{tag}<p>Two.</p></article><p>Three.</p>")
+    assert [b.text for b in found] == ["One.", "Two.", "Three."]
+
+
 def test_blocks_of_unseen_layouts():
     labeller, draw = main_text.trained_labeller(), np.random.default_rng(4711)
     right = kept = wanted = 0

@@ -22,11 +22,16 @@ from pyspark.sql import functions as F
 
 from wordtally.llm.common import read_table
 
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|svg|textarea|select|button)\b[^>]*>.*?(?:</\1\s*>|$)"
+_TAG = re.compile(r"<!--.*?(?:-->|$)|<(script|style|textarea)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)"
                   r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)|<[!?][^>]*(?:>|$)", re.S | re.I)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd mark q s samp small span strong sub sup "
                     "time tt u var wbr br img".split())
+# Tags whose text isn't shown as text, and those among them that can't hold a block, so that one ends them.
+_HIDDEN = frozenset("template noscript svg select button".split())
+_WITHOUT_BLOCKS = frozenset("svg select button".split())
+_BLOCKS = frozenset("address article aside blockquote body dd details div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 "
+                    "header hr li main nav ol p pre section table tbody td th tr ul".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Tags that a new one of the same kind ends.
 _CLOSED_BY = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"},
@@ -56,6 +61,7 @@ def page_blocks(page: str) -> list[Block]:
     stack: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []
     links = linked = at = 0
+    hidden = -1  # place in the stack of the tag that hides the text
 
     def end_block() -> None:
         nonlocal linked
@@ -69,7 +75,7 @@ def page_blocks(page: str) -> list[Block]:
     for found in _TAG.finditer(page):
         piece = page[at: found.start()]
         at = found.end()
-        if piece:
+        if piece and hidden < 0:
             parts.append(piece)
             linked += len(piece) if links else 0
         tag = (found[3] or "").lower()
@@ -78,6 +84,22 @@ def page_blocks(page: str) -> list[Block]:
         if tag == "br":
             parts.append(" ")
             continue
+        if hidden >= 0 and not found[2] and tag in _BLOCKS and stack[hidden][0] in _WITHOUT_BLOCKS:
+            del stack[hidden:]
+            hidden = -1
+        if not found[2] and (hidden >= 0 or tag in _HIDDEN):
+            if tag not in _VOID and not (found[4] or "").endswith("/"):
+                hidden = len(stack) if hidden < 0 else hidden
+                stack.append((tag, ()))
+            continue
+        if hidden >= 0 and tag == stack[hidden][0]:
+            del stack[hidden:]
+            hidden = -1
+            continue
+        if hidden >= 0 and any(t == tag for t, _ in stack[max(hidden, len(stack) - 64):]):
+            while stack.pop()[0] != tag:
+                pass
+            continue
         if tag not in _INLINE:
             end_block()
         if found[2]:
@@ -91,8 +113,10 @@ def page_blocks(page: str) -> list[Block]:
                     stack.pop()
             names = tuple(n.lower() for m in _NAMES.findall(found[4] or "") for n in re.split(r"[\s_-]+", "".join(m)) if n)
             stack.append((tag, names[:8]))
+        hidden = hidden if hidden < len(stack) else -1
         links = any(t == "a" for t, _ in stack[-8:])
-    parts.append(page[at:])
+    if hidden < 0:
+        parts.append(page[at:])
     end_block()
     return blocks
 
