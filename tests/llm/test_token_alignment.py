@@ -59,7 +59,7 @@ def word(draw):
 def test_alignment_equals_all_pairs_of_tokens(spark, files, pair):
     draw = random.Random(8)
     texts = [None, "", " ", "▁", "a▁b", "<|endoftext|> <s></s>", "tab\tand  two\n\n spaces ", "\U0001f642" * 9,
-             "\x00", "Ünïcödé ½ 字字 don't", "same text", "same text"]
+             "\x00", "Ünïcödé ½ 字字 don't", "a \x1c b \xa0 c\u2003 d \x85 , e . 5 's  's", "a▁ b", "same text", "same text"]
     texts += [" ".join(word(draw) for _ in range(draw.randint(1, 60))) for _ in range(30)]
     rows = [(i // 2 if i else None, t, "x", 1) for i, t in enumerate(texts)]
     found = ta.score_alignments(ta.aligned_documents(spark.createDataFrame(rows, SCHEMA), *files), 32_000)
@@ -97,7 +97,7 @@ def test_fragments_join_in_any_order(pair):
 
 def test_long_documents_equal_uncut_ones(spark, files, pair, monkeypatch):
     draw = random.Random(5)
-    texts = [" ".join(word(draw) for _ in range(40_000)), "字" * 100_000, "a b " * 60_000, "x" * 40_000 + " y" * 40_000,
+    texts = [" ".join(word(draw) for _ in range(40_000)), "字" * 100_000, "a  b " * 60_000, "x" * 40_000 + " y" * 40_000,
              " ".join(["one two"] * 20_000) + "▁"]
     assert [len(list(ta.text_ranges(t))) > 1 for t in texts] == [True, False, True, True, True]
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA)
@@ -112,5 +112,14 @@ def test_long_documents_equal_uncut_ones(spark, files, pair, monkeypatch):
         assert np.array_equal([x.times for x in found[i].links], whole.times)
 
 
+def test_words_are_forgotten_beyond_a_bound(pair, monkeypatch):
+    draw = random.Random(3)
+    texts = [" ".join(word(draw) for _ in range(20)) for _ in range(30)]
+    first = [x.groups for x in pair.align(texts)]
+    monkeypatch.setattr(ta, "KNOWN_WORDS", 5)
+    assert [x.groups for t in texts for x in pair.align([t])] == first
+    assert first == [ta.aligned(pair, *ids).groups for ids in pair.encode(texts)]
+
+
 def test_no_documents(spark, files):
     assert ta.score_alignments(ta.aligned_documents(spark.createDataFrame([], SCHEMA), *files), 32_000).count() == 0

@@ -14,20 +14,21 @@ the middle of a token or of a group, so its result is a fragment with three part
 Two neighbouring fragments make one fragment: the tail of the left one and the head of the
 right one close a group. That operation is associative, so fragments are joined as a tree, a few at
 a time in each task. Each range is encoded with a little text around it, from a place where both
-tokenizers start afresh: between two words parted by one space.
+tokenizers start afresh: a single space between two words. For the same reason the words of shorter
+texts are aligned once each and then looked up.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field, fields, replace
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,11 @@ BATCH_CHARS = 1 << 20
 # The counts of at most so many token pairs (about 100 MB) are sent to all tasks.
 BROADCAST_PAIRS = 2_000_000
 
-_WORD_START = regex.compile(r"(?<=\p{L}) (?=\p{L})")
+# Words that a task remembers, about 350 bytes each, and the longest of them.
+KNOWN_WORDS = 300_000
+KNOWN_CHARS = 100
+
+_WORD_START = re.compile(r"(?<=\S) (?=\S)")
 _LINKS = "links array<struct<pair: bigint, times: bigint>>"
 RESULT = f"doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, {_LINKS}"
 
@@ -84,6 +89,8 @@ class TokenizerPair:
         # Each id as text with what may follow it: of A "," or "|", of B "," or ";".
         self.names = [b"%d%c" % (i, c) for table, ends in ((self.bytes_a, b",|"), (self.bytes_b, b",;"))
                       for c in ends for i in range(len(table))]
+        #: The words met so far: their groups, links, and numbers of tokens of A and B.
+        self.known: dict[str, tuple[bytes, bytes, int, int] | None] = {}
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
         """Ids of A and B for each text; None if it is empty or the tokens' bytes aren't those of the text."""
@@ -96,6 +103,53 @@ class TokenizerPair:
             yield (np.array(a, np.int64), np.array(b, np.int64)) if same else None
 
 
+    def align(self, texts: list[str]) -> Iterator[Fragment | None]:
+        """The groups and links of whole texts; None as in ``encode``."""
+        split = [_WORD_START.split(x) for x in texts]
+        words = {w for x in split for w in x}
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        new = words - self.known.keys()
+        inner = [w for w in new if w and w == w.strip()]
+        self._learn(inner)
+        for word in new.difference(inner):
+            self._learn([word])
+        for parts in split:
+            found = [self.known[w] for w in parts]
+            if None in found:
+                yield None
+                continue
+            groups, links, n_a, n_b = zip(*found)
+            pairs, times = np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
+            groups = b"".join(groups)
+            yield Fragment(True, n_a=sum(n_a), n_b=sum(n_b), n_groups=groups.count(b";"), groups=groups, pairs=pairs, times=times)
+        for word in words:
+            if len(word) > KNOWN_CHARS:
+                del self.known[word]
+
+    def _learn(self, words: list[str]) -> None:
+        """Align new words, all in a row; several may not begin or end with white space."""
+        if not words:
+            return
+        ids, = self.encode([" ".join(words)])
+        if ids is None:  # look for the words that can't be aligned
+            half = len(words) // 2
+            if half:
+                self._learn(words[:half])
+                self._learn(words[half:])
+            else:
+                self.known[words[0]] = None
+            return
+        names, links, cuts = _overlaps(self, *ids)
+        ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        n_a, n_b = (np.diff(np.searchsorted(np.cumsum(sizes[x]), ends, "right"), prepend=0).tolist()
+                    for sizes, x in ((self.sizes_a, ids[0]), (self.sizes_b, ids[1])))
+        at = first = 0
+        for word, a, b, end in zip(words, n_a, n_b, np.searchsorted(cuts, ends, "right").tolist()):
+            self.known[word] = b"".join([self.names[i] for i in names[at:at + a + b]]), links[first:end].tobytes(), a, b
+            at, first = at + a + b, end
+
+
 @dataclass
 class Fragment:
     """Aligned tokens of a byte range. ``closed`` tells whether it holds a common end."""
@@ -118,10 +172,8 @@ FRAGMENT = ("doc long, doc_id long, part int, valid boolean, closed boolean, hea
             "pairs array<long>, times array<long>")
 
 
-def aligned(pair: TokenizerPair, a: np.ndarray, b: np.ndarray) -> Fragment:
-    """The groups and links of tokens that begin and end at the same bytes."""
-    if not len(a):
-        return Fragment(closed=True)
+def _overlaps(pair: TokenizerPair, a: np.ndarray, b: np.ndarray) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """The tokens in the order of their groups, as places in ``names``; the linked pairs; and where each overlap ends."""
     ends_a, ends_b = np.cumsum(pair.sizes_a[a]), np.cumsum(pair.sizes_b[b])
     common = np.intersect1d(ends_a, ends_b, assume_unique=True)
     group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
@@ -130,10 +182,18 @@ def aligned(pair: TokenizerPair, a: np.ndarray, b: np.ndarray) -> Fragment:
     order = np.argsort(np.concatenate((2 * group_a, 2 * group_b + 1)), kind="stable")
     # Between two neighbouring ends, of whichever tokenizer, lies the overlap of one pair of tokens.
     cuts = np.union1d(ends_a, ends_b)
-    pairs, times = np.unique(a[np.searchsorted(ends_a, cuts)] * len(pair.sizes_b) + b[np.searchsorted(ends_b, cuts)],
-                             return_counts=True)
-    return Fragment(True, n_a=len(a), n_b=len(b), n_groups=len(common), pairs=pairs, times=times,
-                    groups=b"".join([pair.names[i] for i in names[order].tolist()]))
+    links = a[np.searchsorted(ends_a, cuts)] * len(pair.sizes_b) + b[np.searchsorted(ends_b, cuts)]
+    return names[order].tolist(), links, cuts
+
+
+def aligned(pair: TokenizerPair, a: np.ndarray, b: np.ndarray) -> Fragment:
+    """The groups and links of tokens that begin and end at the same bytes."""
+    if not len(a):
+        return Fragment(closed=True)
+    names, links, _ = _overlaps(pair, a, b)
+    pairs, times = np.unique(links, return_counts=True)
+    groups = b"".join([pair.names[i] for i in names])
+    return Fragment(True, n_a=len(a), n_b=len(b), n_groups=groups.count(b";"), groups=groups, pairs=pairs, times=times)
 
 
 def range_fragment(pair: TokenizerPair, a: np.ndarray, b: np.ndarray, start: int, stop: int) -> Fragment:
@@ -203,7 +263,7 @@ def _whole_documents(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> It
         for at in range(0, batch.num_rows, step):
             rows = batch.slice(at, step)
             yield _results(rows.column(0).to_pylist(),
-                           [ids and aligned(pair, *ids) for ids in pair.encode(_texts(rows.column(1)))])
+                           list(pair.align(_texts(rows.column(1)))))
 
 
 def text_ranges(text: str) -> Iterator[dict]:
