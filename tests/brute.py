@@ -569,3 +569,75 @@ def ledger_roundtrip(root: str) -> pd.DataFrame:
             offsets[batch_ms(r.log_append_time), r.topic, r.partition].append(r.offset)
     return pd.DataFrame([(*k, min(v), max(v) + 1) for k, v in offsets.items()],
                         columns=["batch_time", "topic", "partition", "from_offset", "until_offset"])
+
+
+def stream_restart_own_ledger(root: str, stop_time: int = 1_772_668_800_000) -> pd.DataFrame:
+    """Two runs over the records; the second starts where the first one's committed ranges end."""
+    topics = load(root, "topics")
+    r = records(root)
+    r = r[r.topic.isin(topics.topic[topics.subscribed.fillna(False).astype(bool)])]
+    found, ends = Counter(), {}
+    rows = [(t, p, o, batch_ms(at), v) for t, p, o, at, v in zip(r.topic, r.partition, r.offset, r.log_append_time, r.value)]
+    for topic, partition, offset, batch, _ in rows:
+        if batch < stop_time:
+            ends[topic, partition] = max(ends.get((topic, partition), 0), offset + 1)
+    for topic, partition, offset, batch, value in rows:
+        run = 1 if batch < stop_time else 2
+        if run == 1 or offset >= ends.get((topic, partition), 0):
+            found.update((batch, w, run) for w in words_of(value))
+    return pd.DataFrame([(b, w, n, run) for (b, w, run), n in found.items()], columns=["batch_time", "word", "count", "run"])
+
+
+RANGES = [("2026-03-03 07:13", "2026-03-05 18:41"), ("2026-03-05 18:41", "2026-03-06 00:02"), ("2026-03-03 07:13", "2026-03-06 00:02")]
+
+
+def range_word_counts(root: str) -> pd.DataFrame:
+    r = records(root)
+    rows = []
+    for start, end in [(pd.Timestamp(a), pd.Timestamp(b)) for a, b in RANGES]:
+        inside = [us(start) <= us(t) < us(end) for t in r.log_append_time]
+        rows += [(start, end, w, n) for w, n in Counter(w for v in r.value[inside] for w in words_of(v)).items()]
+    return pd.DataFrame(rows, columns=["range_start", "range_end", "word", "count"])
+
+
+def keyword_watchlist(root: str) -> pd.DataFrame:
+    """Every place of every line is compared with the keywords that start like it."""
+    starts = defaultdict(list)
+    for keyword in {w.lower() for w in load(root, "stored_words").word if len(w.lower()) >= 5}:
+        starts[keyword[:5]].append(keyword)
+    r = records(root)
+    found = defaultdict(list)
+    for topic, at, value in zip(r.topic, r.log_append_time, r.value):
+        line = (decode(value) or "").lower()
+        for keyword in {k for i in range(len(line)) for k in starts.get(line[i:i + 5], ()) if line.startswith(k, i)}:
+            found[topic, keyword].append(at)
+    return pd.DataFrame([(t, k, len(x), min(x), max(x)) for (t, k), x in found.items()],
+                        columns=["topic", "keyword", "records", "first_append", "last_append"])
+
+
+def key_sessions(root: str) -> pd.DataFrame:
+    r = records(root)
+    times = defaultdict(list)
+    for key, at in zip(r.key, r.timestamp):
+        if key is not None:
+            times[decode(key)].append(at)
+    rows = []
+    for key, found in times.items():
+        session = []
+        for at in sorted(found):
+            if session and us(at) - us(session[-1]) > 30 * MINUTE_US:
+                rows.append((key, session[0], session[-1], len(session)))
+                session = []
+            session.append(at)
+        rows.append((key, session[0], session[-1], len(session)))
+    return pd.DataFrame(rows, columns=["key", "session_start", "session_end", "records"])
+
+
+def store_lookup(root: str) -> pd.DataFrame:
+    s = load(root, "stored_words")
+    best = {}
+    for row in zip(s.word, s.batch_time, s.written_at, s["count"]):
+        best[row[0]] = max(best.get(row[0], row[1:]), row[1:])
+    rows = [(w, w in best, *((best[w][2], best[w][0], best[w][1]) if w in best else (None,) * 3))
+            for w in ("a", "The", "to", "TO", "afa", "faf")]
+    return pd.DataFrame(rows, columns=["word", "found", "count", "batch_time", "written_at"])

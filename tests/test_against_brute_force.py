@@ -47,6 +47,11 @@ CASES = {
     "hourly_top_words": (streams.hourly_top_words, brute.hourly_top_words),
     "event_time_word_count": (streams.event_time_word_count, brute.event_time_word_count),
     "stream_word_store": (streams.stream_word_store, brute.stream_word_store),
+    "stream_restart_own_ledger": (streams.stream_restart_own_ledger, brute.stream_restart_own_ledger),
+    "range_word_counts": (payloads.range_word_counts, brute.range_word_counts),
+    "keyword_watchlist": (topic_audit.keyword_watchlist, brute.keyword_watchlist),
+    "key_sessions": (topic_audit.key_sessions, brute.key_sessions),
+    "store_lookup": (store.store_lookup, brute.store_lookup),
     "stream_resume_word_store": (streams.stream_resume_word_store, brute.stream_resume_word_store),
 }
 
@@ -108,6 +113,21 @@ def test_heavy_hitters_bounds(spark, sf001):
         assert abs(est - counts[w]) <= 0.0005 * total
 
 
+def test_vocabulary_overlap_within_five_percent(spark, sf001):
+    r = brute.records(sf001)
+    days = [pd.Timestamp(t).date().isoformat() for t in r.log_append_time]
+    exact = {}
+    for topic, value, day in zip(r.topic, r.value, days):
+        if "2026-03-03" <= day <= "2026-03-05":
+            exact.setdefault(topic, set()).update(brute.words_of(value))
+    found = {(x.topic_a, x.topic_b): x for x in payloads.vocabulary_overlap(spark, sf001).collect()}
+    assert set(found) == {(a, b) for a in exact for b in exact if a < b and exact[a] and exact[b]}
+    for (a, b), x in found.items():
+        assert abs(x.est_a - len(exact[a])) <= 0.05 * len(exact[a])
+        assert abs(x.est_b - len(exact[b])) <= 0.05 * len(exact[b])
+        assert abs(x.est_common - len(exact[a] & exact[b])) <= 0.05 * len(exact[a] | exact[b])
+
+
 def test_approx_distinct_within_five_percent(spark, sf001):
     r = brute.records(sf001)
     exact = {}

@@ -20,6 +20,8 @@ JOBS: dict[str, Job] = {
     "top_words": payloads.top_words,
     "word_length_histogram": payloads.word_length_histogram,
     "heavy_hitters": payloads.heavy_hitters,
+    "vocabulary_overlap": payloads.vocabulary_overlap,
+    "range_word_counts": payloads.range_word_counts,
     "approx_distinct_words": payloads.approx_distinct_words,
     "approx_distinct_keys": payloads.approx_distinct_keys,
     "token_count_quantiles": payloads.token_count_quantiles,
@@ -39,6 +41,8 @@ JOBS: dict[str, Job] = {
     "duplicate_payloads": topic_audit.duplicate_payloads,
     "late_record_stats": topic_audit.late_record_stats,
     "topic_archive": topic_audit.topic_archive,
+    "keyword_watchlist": topic_audit.keyword_watchlist,
+    "key_sessions": topic_audit.key_sessions,
     "message_text_word_count": messages.message_text_word_count,
     "word_bursts": messages.word_bursts,
     "text_lines": files.text_lines_of_files,
@@ -74,6 +78,7 @@ JOBS: dict[str, Job] = {
     "keyed_upsert": store.keyed_upsert,
     "store_snapshot": store.store_snapshot,
     "store_backfill": store.store_backfill,
+    "store_lookup": store.store_lookup,
     "batch_word_count": streams.batch_word_count,
     "batch_totals": streams.batch_totals,
     "top_words_per_batch": streams.top_words_per_batch,
@@ -83,6 +88,7 @@ JOBS: dict[str, Job] = {
     "topic_source": streams.topic_source,
     "stream_word_store": streams.stream_word_store,
     "stream_resume_word_store": streams.stream_resume_word_store,
+    "stream_restart_own_ledger": streams.stream_restart_own_ledger,
     "ledger_roundtrip": streams.ledger_roundtrip,
     "hourly_top_words": streams.hourly_top_words,
     "event_time_word_count": streams.event_time_word_count,

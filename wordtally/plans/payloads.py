@@ -12,14 +12,19 @@ count. Hot words are absorbed by the partial count before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.clock import utc_date
+from ..functions.clock import batch_time_ms, utc_date
 from ..functions.records import (json_key, legacy_record_json, protobuf_bytes, record_json,
                                  record_key, to_int32)
 from ..functions.text import ascii_words, decode_utf8
 from ..operators.ranking import top_k_with_ties
+from ..operators.summaries import frequency_summaries, frequent_words, vocabulary_summaries
+from ..operators.summaries import vocabulary_overlap as overlap
+from ..operators.time_blocks import block_counts, range_counts
 from ..operators.words import count_words, initial_stats, payload_words
 from ..session import new_run_dir
 from ..sources.topics import records
@@ -148,16 +153,41 @@ def word_length_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def heavy_hitters(spark: SparkSession, root: str, share: float = 0.001) -> DataFrame:
-    """Words making up at least ``share`` of all word occurrences.
+    """Words making up at least ``share`` of all word occurrences, with estimated counts.
 
-    The counts come from the distributed word count, so ``est_count`` is exact
-    and well inside any error allowance; the total is a scalar subquery, run
-    once and used as a constant in the filter.
+    Each topic's words go into a summary of fixed size, and the summaries are merged, so no word
+    list is shuffled. An estimate is at most 0.02 % of all occurrences too high and never too low.
     """
-    counts = word_count(spark, root)
-    total = counts.agg(F.sum("count")).scalar()
-    return (counts.where(F.col("count") >= F.lit(share) * total)
-            .select("word", F.col("count").cast("double").alias("est_count")))
+    return frequent_words(frequency_summaries(payload_words(_payload_records(spark, root), "topic"), "topic"), share)
+
+
+def vocabulary_overlap(spark: SparkSession, root: str, first_day: str = "2026-03-03", last_day: str = "2026-03-05") -> DataFrame:
+    """How many words each two topics share over some days (UTC, both included).
+
+    The summaries of all topics and days are stored once; the answer reads those of the days asked for.
+    """
+    path = new_run_dir(spark, "vocabulary_summaries")
+    recs = records(spark, root, "value", utc_date("log_append_time").alias("day"))
+    vocabulary_summaries(payload_words(recs, "topic", "day"), "topic", "day").write.parquet(path)
+    return overlap(spark.read.parquet(path).where(F.col("day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))),
+                   "topic")
+
+
+def range_word_counts(spark: SparkSession, root: str, ranges: tuple[tuple[str, str], ...] = (
+        ("2026-03-03 07:13", "2026-03-05 18:41"), ("2026-03-05 18:41", "2026-03-06 00:02"),
+        ("2026-03-03 07:13", "2026-03-06 00:02"))) -> DataFrame:
+    """Word counts of any ranges of time (UTC, end excluded), by time of arrival.
+
+    Counts are stored once in time blocks; each range is added up from few of them.
+    """
+    path = new_run_dir(spark, "block_counts")
+    recs = records(spark, root, "value", batch_time_ms("log_append_time").alias("batch_time"))
+    (block_counts(count_words(payload_words(recs, "batch_time"), "batch_time"))
+     .repartitionByRange("level", "block", "word").sortWithinPartitions("level", "block")
+     .write.partitionBy("level").parquet(path))
+    spans = [tuple(int(dt.datetime.fromisoformat(t).replace(tzinfo=dt.timezone.utc).timestamp()) * 1000 for t in r) for r in ranges]
+    return range_counts(spark.read.parquet(path), spans).select(
+        F.timestamp_millis("range_start").alias("range_start"), F.timestamp_millis("range_end").alias("range_end"), "word", "count")
 
 
 def approx_distinct_words(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:

@@ -14,6 +14,7 @@ from ..operators.words import payload_words
 from ..session import new_run_dir
 from ..sources.tables import STORED_WORDS, TOPICS, read_table
 from ..sources.topics import records
+from ..streaming.lookup import WordLookup
 from ..streaming.snapshots import StoreHistory
 from ..streaming.word_store import WordStoreJob, store_rows
 
@@ -115,3 +116,10 @@ def store_backfill(spark: SparkSession, root: str, day: str = "2026-03-04") -> D
     rows = kept.unionByName(spark.read.parquet(path).withColumn("rerun", F.lit(True)))
     latest = rows.groupBy("word").agg(F.max(F.struct("batch_time", "written_at", "count", "rerun")).alias("e"))
     return latest.select("word", "e.count", "e.batch_time", "e.rerun")
+
+
+def store_lookup(spark: SparkSession, root: str, words: tuple[str | None, ...] = ("a", "The", "to", "TO", "afa", "faf")) -> DataFrame:
+    """The current entries of given words, read from a copy of the store laid out for lookups."""
+    lookup = WordLookup(new_run_dir(spark, "store_lookup"))
+    lookup.write(latest_stored_entries(_stored(spark, root)).select("word", "count", "batch_time", "written_at"))
+    return lookup.find(spark, list(words))

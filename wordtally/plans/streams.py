@@ -139,6 +139,34 @@ def stream_resume_word_store(spark: SparkSession, root: str) -> DataFrame:
     return job.current_entries(spark)
 
 
+def stream_restart_own_ledger(spark: SparkSession, root: str, stop_time: int = 1_772_668_800_000) -> DataFrame:
+    """Stop the word-count stream, lose its checkpoint, and go on from the job's own ledger.
+
+    The first run commits all batches before ``stop_time`` (epoch ms) and breaks off in the next one,
+    after its ledger row and words are written and before it is committed. The second run has a
+    checkpoint of its own. It starts each partition where the committed ranges end, so it does the
+    broken batch again, in an epoch above all that the first run wrote. Returns what committed
+    batches wrote, with the run that did.
+    """
+    folder = new_run_dir(spark, "stream_restart_own_ledger")
+    topics = subscribed_topics(spark, root)
+    minute = batch_time_ms("log_append_time")
+    first = WordStoreJob(folder, run=1)
+    first.run_available(_landed_stream(spark, root, topics).where(minute < stop_time))
+    rest = topic_records(spark, root).where(F.col("topic").isin(topics) & (minute >= stop_time))
+    next_batch = rest.agg(F.min(minute)).first()[0]
+    if next_batch is not None:
+        _, broken = first.resume_point(spark)
+        first.handle(rest.where(minute == next_batch), broken, commit=False)
+
+    starts, base = first.resume_point(spark)
+    positions = spark.createDataFrame([(t, int(p), o) for t, ends in starts.items() for p, o in ends.items()],
+                                      "topic string, partition int, offset long")
+    second = WordStoreJob(folder, epoch_base=base, run=2)
+    second.run_available(from_positions(_landed_stream(spark, root, topics), positions))
+    return second.history(spark)
+
+
 def ledger_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """The offset ranges that the streaming job's stored ledger texts name.
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.clock import hour_start, seconds_between
+from ..functions.clock import MINUTE_US, hour_start, seconds_between
 from ..functions.text import contains_keyword, decode_utf8, is_valid_utf8_bytes, word_occurrences
 from ..operators.sequences import successive_pairs
+from ..operators.sessions import sessions
+from ..operators.watchlist import mentions
 from ..session import new_run_dir
-from ..sources.tables import TOPIC_RECORD_SCHEMA
+from ..sources.tables import STORED_WORDS, TOPIC_RECORD_SCHEMA, read_table
 from ..sources.topics import RECORD_ID, records, topic_records
 from ..streaming.archive import TopicArchive, manifest
 
@@ -171,3 +173,23 @@ def topic_archive(spark: SparkSession, root: str) -> DataFrame:
     archive = TopicArchive(new_run_dir(spark, "topic_archive"))
     archive.add(topic_records(spark, root))
     return manifest(archive.read(spark))
+
+
+def keyword_watchlist(spark: SparkSession, root: str, keywords: DataFrame | None = None) -> DataFrame:
+    """Where and when each keyword of a long list turned up, inside longer words too, ignoring case.
+
+    ``keywords`` has one column ``keyword``; by default all stored words of five characters or more are watched.
+    One row per topic and keyword: the records that mention it and the first and last arrival.
+    """
+    if keywords is None:
+        keywords = read_table(spark, root, STORED_WORDS).select(F.col("word").alias("keyword"))
+    lines = records(spark, root, "value", "log_append_time").select("topic", "log_append_time", decode_utf8("value").alias("line"))
+    return (mentions(lines, keywords, "topic", "log_append_time").groupBy("topic", "keyword")
+            .agg(F.count("*").alias("records"), F.min("log_append_time").alias("first_append"),
+                 F.max("log_append_time").alias("last_append")))
+
+
+def key_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Each account's sessions over all topics: messages without a silence longer than the gap."""
+    recs = records(spark, root, decode_utf8("key").alias("key"), "timestamp").where("key is not null")
+    return sessions(recs, "key", "timestamp", gap_minutes * MINUTE_US)

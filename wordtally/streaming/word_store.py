@@ -52,6 +52,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("batch_time", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("run", T.IntegerType()),
 ])
 
 
@@ -74,7 +75,7 @@ class WordStoreJob:
 
     ``epoch_base`` is added to Spark's batch id. A job resumed from the ledger
     with a fresh checkpoint starts a new base above every stored epoch, so its
-    batches never overwrite earlier ones.
+    batches never overwrite earlier ones. ``run`` numbers the job's starts; commit rows name it.
 
     With ``compact_every``, every that many epochs the store's entries up to
     the epoch are folded into a snapshot holding each word's winning entry;
@@ -82,8 +83,9 @@ class WordStoreJob:
     cost of a read follows the vocabulary, not the length of the history.
     """
 
-    def __init__(self, work_dir: str, epoch_base: int = 0, compact_every: int | None = None):
+    def __init__(self, work_dir: str, epoch_base: int = 0, compact_every: int | None = None, run: int = 1):
         self.work_dir = work_dir.rstrip("/")
+        self.run = run
         self.epoch_base = epoch_base
         self.compact_every = compact_every
         self.records = MinuteRecords(f"{self.work_dir}/records")
@@ -97,8 +99,11 @@ class WordStoreJob:
         """Load existing entries (``word, count, batch_time``) as epoch ``epoch``."""
         self.store.write(store_rows(entries, STORED), epoch)
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Process one micro-batch: ledger, store entries, then commit rows."""
+    def handle(self, batch: DataFrame, batch_id: int, commit: bool = True) -> None:
+        """Process one micro-batch: ledger, store entries, then commit rows.
+
+        Without ``commit`` it ends before the last step, as a run does that breaks off there.
+        """
         epoch = self.epoch_base + batch_id
         recs = distinct_records(self.records.add(batch, epoch), "value", batch_time_ms("log_append_time").alias("batch_time"))
         recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
@@ -106,8 +111,10 @@ class WordStoreJob:
             self.ledger.write(ranges_json(ranges_of_records(recs)), epoch)
             counts = batch_word_counts(payload_words(recs, "batch_time"))
             self.store.write(store_rows(counts, NEW), epoch)
+            if not commit:
+                return
             commits = (recs.select("topic", "batch_time").distinct()
-                       .withColumn("committed_at", F.current_timestamp()))
+                       .withColumns({"committed_at": F.current_timestamp(), "run": F.lit(self.run)}))
             self.commits.write(commits, epoch)
         finally:
             recs.unpersist()
@@ -191,6 +198,15 @@ class WordStoreJob:
                     if (e := t.max_epoch(spark)) is not None), default=-1)
         return offsets, last + 1
 
+    def history(self, spark: SparkSession) -> DataFrame:
+        """What committed batches wrote: batch_time, word, count and the run that committed the batch.
+
+        A batch's latest committed write counts; writes without a commit aren't seen.
+        """
+        committed = self.commits.latest_per(spark, "batch_time").select("batch_time", "epoch", "run").distinct()
+        return (self.store.read(spark).where(F.col("src") == NEW).join(committed, ["batch_time", "epoch"])
+                .select("batch_time", "word", F.col("count").cast("long").alias("count"), "run"))
+
     def markers(self, spark: SparkSession) -> DataFrame:
         """Per topic, the latest committed batch."""
         return self.commits.read(spark).groupBy("topic").agg(F.max("batch_time").alias("batch_time"))
