@@ -12,13 +12,14 @@ of their union. The steps:
    the depth follows the region by itself.
 3. Each node's most alike candidate is confirmed on the full sets, which finds most groups.
 4. Neighbours are only a few of the rows that share a prefix. So wherever nodes of different
-   groups share one, all of them are compared, too, however many there are: an original
-   may have more copies than neighbours.
+   groups share one, all their signatures are compared, too, however many there are: an original
+   may have more copies than neighbours. Texts are read again only for those that may be alike.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,15 +33,21 @@ from wordtally.llm.components import components
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
-# Values of a signature, trees of the forest, and neighbours looked at on each side.
+# Values of a signature, trees of the forest, trees in which neighbours are looked at, and how many on each side.
 VALUES = 64
-TREES = 16
+TREES = 32
+NEIGHBOUR_TREES = 8
 NEIGHBOURS = 4
 # Shortest common prefix of neighbours, in values of 16 bits.
 MIN_DEPTH = 2
 # Neighbours whose signatures agree in a smaller share of values aren't worth a look at their texts.
 MIN_AGREEMENT = 0.55
-# Rows that share a prefix are compared in blocks of about so many shingles.
+# All rows that share so many values at the start of a tree's order are compared. At the threshold
+# about 1 pair in 200,000 shares no such prefix, and 1 in 2 million agrees in fewer values than these.
+DEPTH = 3
+LEAST_AGREED = 30
+# They meet in blocks of about so many signatures, and of so many shingles.
+BLOCK_ROWS = 4096
 BLOCK_SHINGLES = 250_000
 
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, (2, VALUES), dtype=np.uint64) | np.uint64(1)
@@ -88,7 +95,7 @@ def _tree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, batch.num_rows, 4096):
             rows = batch.slice(at, 4096)
             values = np.frombuffer(b"".join(rows.column(1).to_pylist()), ">u2").reshape(-1, VALUES)
-            for tree, order in enumerate(_ORDERS):
+            for tree, order in enumerate(_ORDERS[:NEIGHBOUR_TREES]):
                 packed = np.ascontiguousarray(values[:, order])
                 yield pa.RecordBatch.from_arrays([
                     rows.column(0), pa.array(np.full(len(values), tree, np.int8)),
@@ -208,25 +215,88 @@ def _block_links(rows: pa.Table, words: int, percent: int) -> pa.Table:
     return pa.table({"a": node[a], "b": node[b]})
 
 
+def _prefix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per node and tree: the tree and the first values in its order, as one number."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 4096):
+            node, component, packed = batch.slice(at, 4096).columns
+            values = np.frombuffer(b"".join(packed.to_pylist()), ">u2").reshape(-1, VALUES).astype(np.int64)
+            for tree, order in enumerate(_ORDERS):
+                first = values[:, order[:DEPTH]] @ (1 << 16 * np.arange(DEPTH, dtype=np.int64))
+                yield pa.RecordBatch.from_arrays([node, component, pa.array(first + (tree << 16 * DEPTH))],
+                                                 ["node", "component", "prefix"])
+
+
+def _alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Rows that agree with a row of another group under the same prefix: (node, prefix).
+
+    A block's rows stand together. Each pair of rows is taken up in the first tree that brings it together.
+    """
+    kept: pa.Table | None = None
+    for batch in chain(batches, [None]):
+        table = kept if batch is None else pa.Table.from_batches([batch]) if kept is None else \
+            pa.concat_tables([kept, pa.Table.from_batches([batch])])
+        if table is None or not table.num_rows:
+            continue
+        prefix, low, high, own, component, size = (table[c].to_numpy() for c in
+                                                   ("prefix", "low", "high", "own", "component", "n_shingles"))
+        block = np.cumsum(np.append(True, (np.diff(prefix) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)))
+        # The last block may go on in the next batch.
+        whole = table.num_rows if batch is None else int(np.searchsorted(block, block[-1]))
+        kept = table.slice(whole)
+        values = np.frombuffer(b"".join(table["signature"].slice(0, whole).to_pylist()), ">u2").reshape(-1, VALUES)
+        found, rows, step = np.zeros(whole, bool), np.arange(whole), 0
+        while len(rows):
+            step += 1
+            rows = rows[rows + step < whole]
+            rows = rows[block[rows] == block[rows + step]]
+            near = rows[(component[rows] != component[rows + step]) & ((low[rows] == high[rows]) | (own[rows] != own[rows + step]))]
+            near = near[100 * np.minimum(size[near], size[near + step]) >= percent * np.maximum(size[near], size[near + step])]
+            for at in range(0, len(near), 65536):
+                a = near[at:at + 65536]
+                same = values[a] == values[a + step]
+                enough = same.sum(axis=1) >= LEAST_AGREED
+                a, same = a[enough], same[enough]
+                earlier = np.zeros(len(a), bool)
+                for tree, order in enumerate(_ORDERS):
+                    earlier |= same[:, order[:DEPTH]].all(axis=1) & (tree < prefix[a] >> 16 * DEPTH)
+                found[a[~earlier]] = found[a[~earlier] + step] = True
+        at = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(table["node"].to_numpy()[at]), pa.array(prefix[at])], ["node", "prefix"])
+
+
+def _in_blocks(places: DataFrame, size: str, most: int) -> DataFrame:
+    """Deal the rows of each prefix into blocks of about ``most`` units, and let each two blocks meet.
+
+    ``places`` has node, component and prefix. Prefixes that only one group holds are left out.
+    """
+    shared = stored(places.groupBy("prefix").agg(
+        F.sum(size).alias("size"), F.min("component").alias("least"), F.max("component").alias("last"))
+        .where("least <> last").select("prefix", F.ceil(F.col("size") / most).alias("blocks")), "shared-prefixes")
+    return (places.join(shared, "prefix")
+            .withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+            .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+            .select("node", "prefix", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+            .distinct())
+
+
 def links_between_groups(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that join all groups with alike nodes that share a prefix in any tree.
 
-    ``nodes`` has node, component, n_shingles and signature. Rows that share a prefix are dealt
-    into blocks, and each two blocks meet in a task of their own.
+    ``nodes`` has node, component, n_shingles and signature. First only signatures meet. Texts follow
+    for the few rows whose signature agrees enough with one of another group.
     """
-    prefixes = [F.concat(*(F.substring("signature", 2 * int(i) + 1, 2) for i in order[:MIN_DEPTH])) for order in _ORDERS]
-    places = nodes.select("node", "component", "n_shingles", F.posexplode(F.array(*prefixes)).alias("tree", "prefix"))
-    shared = stored(places.groupBy("tree", "prefix").agg(
-        F.sum("n_shingles").alias("size"), F.min("component").alias("least"), F.max("component").alias("last"))
-        .where("least <> last").select("tree", "prefix", F.ceil(F.col("size") / BLOCK_SHINGLES).alias("blocks")), "shared-prefixes")
-    met = (places.join(shared, ["tree", "prefix"])
-           .withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
-           .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-           .select("node", "tree", "prefix", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-    met = stored(met.distinct(), "shared-prefixes")
+    places = nodes.select("node", "component", "signature").mapInArrow(_prefix_rows, "node long, component long, prefix long")
+    met = _in_blocks(places.withColumn("one", F.lit(1)), "one", BLOCK_ROWS).join(nodes, "node")
+    alike = stored(met.repartition("prefix", "low", "high").sortWithinPartitions("prefix", "low", "high")
+                   .select("node", "prefix", "low", "high", "own", "component", "n_shingles", "signature")
+                   .mapInArrow(lambda x: _alike(x, percent), "node long, prefix long").distinct(), "alike-rows")
+
+    met = stored(_in_blocks(alike.join(nodes.select("node", "component", "n_shingles"), "node"), "n_shingles", BLOCK_SHINGLES),
+                 "shared-prefixes")
     needed = texts.join(met.select("node").distinct(), "node", "left_semi").dropDuplicates(["node", "text"])
     full = needed.join(nodes.select("node", "component", "signature").dropDuplicates(["node"]), "node")
-    return (met.join(full, "node").groupBy("tree", "prefix", "low", "high")
+    return (met.join(full, "node").groupBy("prefix", "low", "high")
             .applyInArrow(lambda x: _block_links(x, words, percent), "a long, b long"))
 
 
