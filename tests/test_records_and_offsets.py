@@ -156,6 +156,7 @@ GOOD = '{"topic":"t","partition":0,"fromOffset":1,"untilOffset":5}'
 
 @pytest.mark.parametrize("text, usable", [
     (f"[{GOOD}]", 1), (f" [{GOOD}]\n", 1), (f"[{GOOD},5]", 1), (f"[{GOOD},null,{{}}]", 1), ("[]", 0),
+    ('[{"topic":"s",' + GOOD[1:] + "]", 1), (f"[{GOOD},NaN]", None),
     (f"[{GOOD}] xyz", None), (f"[{GOOD}],[1]", None), (f"[{GOOD}]".replace('"', "'"), None), (GOOD, None),
     (f"[{GOOD}", None), ("", None), (None, None)])
 def test_ledger_text_is_used_only_if_it_is_valid(spark, text, usable):

@@ -20,12 +20,13 @@ def _col(c: Column | str) -> Column:
 def is_json_array(text: Column | str) -> Column:
     """True when the whole text is one valid JSON array (surrounding white space allowed).
 
-    As the only element of another array it leaves no room for text behind it, and
-    the strict parser refuses single quotes.
+    As the only element of another array it leaves no room for text behind it. Single quotes
+    and numbers like NaN aren't JSON; an object may name a member twice.
     """
     t = _col(text)
+    strict = F.from_json(t, "array<string>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
-    return F.coalesce(F.json_array_length(t).isNotNull() & alone & F.try_parse_json(t).isNotNull(), F.lit(False))
+    return F.coalesce(F.json_array_length(t).isNotNull() & alone & strict.isNotNull(), F.lit(False))
 
 
 def parse_ranges(text: Column | str) -> Column:
