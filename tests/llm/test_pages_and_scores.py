@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -25,7 +26,7 @@ def brute_rule(host: str, path: str):
 
 def test_rules_equal_brute_force(spark):
     draw = random.Random(2)
-    hosts = ["com", "example.com", "www.example.com", "a.www.example.com", "notexample.com", "example.net", "net", "example.com.org",
+    hosts = ["com", "example.com", "www.example.com", "a.www.example.com", "notexample.com", "example.net", "net", "example.com.org", "foo.com!bar", "a.net!x",
              "WWW.Example.COM", "ex-ample.com", "", "x..com"]
     urls = [f"http{draw.choice(['', 's'])}://{draw.choice(hosts)}{draw.choice(['', '/', '/en/', '/en', '/en/xy', '/es/1', '?/en/', '#a'])}"
             for _ in range(400)] + [None, "", "no scheme/en/", "a://b://c/en/"]
@@ -72,6 +73,12 @@ def test_text_after_controls_and_drawings_stays(tag):
     assert [b.text for b in found] == ["One.", "Two.", "Three."]
 
 
+@pytest.mark.parametrize("tag", ["<a title=Ann's>", '<img alt="6" tall">', "<a title='>'>", '<i class="open>'])
+def test_text_after_stray_quotes_stays(tag):
+    found = main_text.page_blocks(f"<article>{tag}<p>One.</p><p>It's two.</p></article>")
+    assert [b.text for b in found] == ["One.", "It's two."]
+
+
 def test_blocks_of_unseen_layouts():
     labeller, draw = main_text.trained_labeller(), np.random.default_rng(4711)
     right = kept = wanted = 0
@@ -85,6 +92,13 @@ def test_blocks_of_unseen_layouts():
 
 # --- language ---------------------------------------------------------------
 
+def test_markup_is_removed_in_linear_time():
+    started = time.process_time()
+    assert languages._MARKUP.sub("", "a <b>c</b> <script>" + "<script>" * 50_000 + "d") == "a c "
+    assert languages._MARKUP.sub("", "<" * 50_000) == ""
+    assert time.process_time() - started < 2
+
+
 SAMPLES = {"en": "the cat and the dog were in the garden with their friends while it was raining",
            "de": "der hund und die katze waren im garten mit ihren freunden während es geregnet hat",
            "fr": "le chien et le chat étaient dans le jardin avec leurs amis pendant que il pleuvait"}

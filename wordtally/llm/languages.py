@@ -28,7 +28,7 @@ SEQUENCES = 1 << 14
 MOST_EVIDENCE = 60
 # Pages that the wider group counts for when it smooths a smaller one.
 SMOOTHING = 5.0
-_MARKUP = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&\w+;", re.S | re.I)
+_MARKUP = re.compile(r"<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^>]*(?:>|\Z)|&\w+;", re.S | re.I)
 _LETTER = np.array([97 <= b <= 122 or b >= 128 for b in range(256)])
 
 

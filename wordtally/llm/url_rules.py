@@ -81,7 +81,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     carried = ranges.select("part", F.last("stack", ignorenulls=True).over(earlier).alias("carried"))
     open_rules = F.coalesce(F.last("stack", ignorenulls=True).over(so_far), "carried")
     judged = (swept.join(carried, "part").withColumn("open", open_rules).where("page is not null"))
-    fitting = F.filter("open", lambda r: F.col("path").startswith(r["path"]))
+    # Hosts with "!" in a name lie in the range of a rule's host without being below it.
+    fitting = F.filter("open", lambda r: F.col("path").startswith(r["path"])
+                       & F.concat(F.lit("."), "host").endswith(F.concat(F.lit("."), r["host"])))
     longest = F.array_max(F.transform(fitting, lambda r: F.struct(
         F.length(F.concat(r["host"], r["path"])).alias("size"), F.length(r["host"]).alias("of_host"),
         F.concat(r["host"], r["path"]).alias("rule"), r["verdict"].alias("verdict"))))
