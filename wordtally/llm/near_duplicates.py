@@ -40,8 +40,8 @@ NEIGHBOUR_TREES = 8
 NEIGHBOURS = 4
 # Shortest common prefix of neighbours, in values of 16 bits.
 MIN_DEPTH = 2
-# Neighbours whose signatures agree in a smaller share of values aren't worth a look at their texts.
-MIN_AGREEMENT = 0.55
+# The first groups come from neighbours that agree in this share of values; all others are found later.
+MIN_AGREEMENT = 0.75
 # All rows that share so many values at the start of a tree's order are compared. At the threshold
 # about 1 pair in 200,000 shares no such prefix, and 1 in 2 million agrees in fewer values than these.
 DEPTH = 3
@@ -49,6 +49,8 @@ LEAST_AGREED = 30
 # They meet in blocks of about so many signatures, and of so many shingles.
 BLOCK_ROWS = 4096
 BLOCK_SHINGLES = 250_000
+# Bits of the sieve that spares a shuffle of all rows: 2 ** 19 rows of 64 bits at most, at any corpus size.
+SIEVE_BITS = 1 << 25
 
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, (2, VALUES), dtype=np.uint64) | np.uint64(1)
 _ORDERS = [np.random.default_rng(100 + t).permutation(VALUES) for t in range(TREES)]
@@ -154,10 +156,24 @@ def _confirmed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> I
         yield pa.RecordBatch.from_pylist(pairs, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
 
+def _only(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``; nearly all others are dropped where they are read.
+
+    The sieve has one bit for each hash of a key. The more keys share it, the more other rows
+    pass, and the join after it drops them.
+    """
+    bit = F.pmod(F.xxhash64(key), F.lit(SIEVE_BITS))
+    wanted = wanted.select(key).distinct()
+    sieve = (wanted.withColumn("bit", bit).selectExpr("shiftright(bit, 6) word", "shiftleft(1L, int(bit % 64)) one")
+             .groupBy("word").agg(F.bit_or("one").alias("bits")))
+    return (rows.withColumn("bit", bit).withColumn("word", F.shiftright("bit", 6)).join(F.broadcast(sieve), "word")
+            .where("shiftright(bits, int(bit % 64)) & 1 = 1").drop("bit", "word", "bits")
+            .join(wanted, key, "left_semi"))
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets overlap enough."""
-    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    texts = texts.join(needed, "node", "left_semi")
+    texts = _only(texts, pairs.select(F.col("a").alias("node")).union(pairs.select("b")), "node")
     both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", "text_a", "text_b"))
@@ -273,7 +289,7 @@ def _in_blocks(places: DataFrame, size: str, most: int) -> DataFrame:
     shared = stored(places.groupBy("prefix").agg(
         F.sum(size).alias("size"), F.min("component").alias("least"), F.max("component").alias("last"))
         .where("least <> last").select("prefix", F.ceil(F.col("size") / most).alias("blocks")), "shared-prefixes")
-    return (places.join(shared, "prefix")
+    return (_only(places, shared, "prefix").join(shared, "prefix")
             .withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
             .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
             .select("node", "prefix", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
@@ -294,7 +310,7 @@ def links_between_groups(nodes: DataFrame, texts: DataFrame, words: int, percent
 
     met = stored(_in_blocks(alike.join(nodes.select("node", "component", "n_shingles"), "node"), "n_shingles", BLOCK_SHINGLES),
                  "shared-prefixes")
-    needed = texts.join(met.select("node").distinct(), "node", "left_semi").dropDuplicates(["node", "text"])
+    needed = _only(texts, met, "node").dropDuplicates(["node", "text"])
     full = needed.join(nodes.select("node", "component", "signature").dropDuplicates(["node"]), "node")
     return (met.join(full, "node").groupBy("prefix", "low", "high")
             .applyInArrow(lambda x: _block_links(x, words, percent), "a long, b long"))
@@ -323,8 +339,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     # Each document's nearest candidate first: few texts meet, and most groups are found.
     ends = pairs.select(F.col("a").alias("node"), "agreed", "a", "b").union(pairs.select("b", "agreed", "a", "b"))
-    nearest = ends.groupBy("node").agg(F.max(F.struct("agreed", "a", "b")).alias("best")) \
-        .select("best.a", "best.b").distinct()
+    nearest = stored(ends.groupBy("node").agg(F.max(F.struct("agreed", "a", "b")).alias("best"))
+                     .select("best.a", "best.b").distinct(), "nearest-pairs")
     texts = source.withColumnRenamed("doc_id", "node")
     # An id with several texts links their nodes.
     of_id = named.join(nodes, "set_key").groupBy("doc_id", "node").agg(F.lit(1))
