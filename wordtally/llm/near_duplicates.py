@@ -156,24 +156,23 @@ def _confirmed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> I
         yield pa.RecordBatch.from_pylist(pairs, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
 
-def _only(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is in ``wanted``; nearly all others are dropped where they are read.
+def _sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted`` and a few others, picked where they are read.
 
     The sieve has one bit for each hash of a key. The more keys share it, the more other rows
-    pass, and the join after it drops them.
+    pass, so the caller still joins. An exact semi join here would be moved before the sieve
+    and shuffle all rows.
     """
     bit = F.pmod(F.xxhash64(key), F.lit(SIEVE_BITS))
-    wanted = wanted.select(key).distinct()
-    sieve = (wanted.withColumn("bit", bit).selectExpr("shiftright(bit, 6) word", "shiftleft(1L, int(bit % 64)) one")
+    sieve = (wanted.select(key, bit.alias("bit")).selectExpr("shiftright(bit, 6) word", "shiftleft(1L, int(bit % 64)) one")
              .groupBy("word").agg(F.bit_or("one").alias("bits")))
     return (rows.withColumn("bit", bit).withColumn("word", F.shiftright("bit", 6)).join(F.broadcast(sieve), "word")
-            .where("shiftright(bits, int(bit % 64)) & 1 = 1").drop("bit", "word", "bits")
-            .join(wanted, key, "left_semi"))
+            .where("shiftright(bits, int(bit % 64)) & 1 = 1").drop("bit", "word", "bits"))
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets overlap enough."""
-    texts = _only(texts, pairs.select(F.col("a").alias("node")).union(pairs.select("b")), "node")
+    texts = _sifted(texts, pairs.select(F.col("a").alias("node")).union(pairs.select("b")), "node")
     both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", "text_a", "text_b"))
@@ -289,7 +288,7 @@ def _in_blocks(places: DataFrame, size: str, most: int) -> DataFrame:
     shared = stored(places.groupBy("prefix").agg(
         F.sum(size).alias("size"), F.min("component").alias("least"), F.max("component").alias("last"))
         .where("least <> last").select("prefix", F.ceil(F.col("size") / most).alias("blocks")), "shared-prefixes")
-    return (_only(places, shared, "prefix").join(shared, "prefix")
+    return (_sifted(places, shared, "prefix").join(shared, "prefix")
             .withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
             .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
             .select("node", "prefix", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
@@ -310,7 +309,7 @@ def links_between_groups(nodes: DataFrame, texts: DataFrame, words: int, percent
 
     met = stored(_in_blocks(alike.join(nodes.select("node", "component", "n_shingles"), "node"), "n_shingles", BLOCK_SHINGLES),
                  "shared-prefixes")
-    needed = _only(texts, met, "node").dropDuplicates(["node", "text"])
+    needed = _sifted(texts, met, "node").dropDuplicates(["node", "text"])
     full = needed.join(nodes.select("node", "component", "signature").dropDuplicates(["node"]), "node")
     return (met.join(full, "node").groupBy("prefix", "low", "high")
             .applyInArrow(lambda x: _block_links(x, words, percent), "a long, b long"))
