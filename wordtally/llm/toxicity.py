@@ -2,11 +2,10 @@
 
 Each word has an embedding from three hashed tables: of the word itself and of its
 first five and four bytes, so that inflected forms share what their stem tells. A
-value says how much more often toxic documents hold the feature than others, in
-standard errors. Filters over one, two and three words in a row run over the whole text, each
+value says how strongly the feature speaks for toxic documents. Filters over one, two and three words in a row run over the whole text, each
 keeps its highest response, and a logistic layer joins them. Filters and layer
 are trained with gradient steps in numpy. For that, each training document's embeddings come from
-the other documents' counts, else the network would trust words seen once.
+the other documents' counts, else the network would trust words seen once; of copies, one is used.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.llm.bytewords import hash_spans, word_spans
+from wordtally.llm.bytewords import hash_spans, mix, word_spans
 from wordtally.llm.common import labelled_sample, read_table
 
 # Labelled documents of each class that the classifier learns from.
@@ -32,6 +31,7 @@ WIDTHS = (1, 2, 3)
 FILTERS = 4
 FOLDS = 5
 EPOCHS = 12
+BATCH = 32
 
 # Everything in ASCII but letters and digits parts words.
 _WORDS_ONLY = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -47,21 +47,53 @@ def word_features(text: str | None) -> np.ndarray:
 
 
 def _contrasts(docs: list[np.ndarray], labels: np.ndarray) -> list[np.ndarray]:
-    """Each feature's log-odds of being in a toxic document, in standard errors."""
+    """How far each feature's share of toxic documents is from chance.
+
+    The signed root of the likelihood ratio: unlike log-odds by their standard error, it keeps growing with
+    the evidence, so a word of hundreds of toxic documents stands far above one of a few.
+    """
     tables = []
+    share = np.clip(labels.mean(), 1e-9, 1 - 1e-9)
     for column, bits in enumerate(TABLE_BITS):
-        toxic, other = (np.zeros(1 << bits, np.float32) for _ in range(2))
+        toxic, other = (np.zeros(1 << bits) for _ in range(2))
         for doc, label in zip(docs, labels):
             (toxic if label else other)[np.unique(doc[:, column])] += 1
-        n_toxic, n_other = labels.sum() + 1, len(labels) - labels.sum() + 1
-        odds = np.log((toxic + 0.5) / (n_toxic - toxic)) - np.log((other + 0.5) / (n_other - other))
-        error = np.sqrt(1 / (toxic + 0.5) + 1 / (other + 0.5))
-        tables.append(np.where(toxic + other > 0, odds / error, 0).astype(np.float32))
+        both = np.maximum(toxic + other, 1)
+        ratio = (toxic * np.log(np.maximum(toxic, 1) / (both * share))
+                 + other * np.log(np.maximum(other, 1) / (both * (1 - share))))
+        tables.append((np.sign(toxic - both * share) * np.sqrt(2 * np.maximum(ratio, 0))).astype(np.float32))
     return tables
 
 
 def embed(doc: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:
-    return np.column_stack([t[doc[:, i]] for i, t in enumerate(tables)]) / 4
+    return np.column_stack([t[doc[:, i]] for i, t in enumerate(tables)]) / 8
+
+
+def first_of_copies(docs: list[np.ndarray], draws: int = 4) -> np.ndarray:
+    """Marks documents that share fewer than two of their ``draws`` least pair hashes with earlier ones.
+
+    Copies of a text would make its rare words look like evidence.
+    """
+    seen: list[set[int]] = [set() for _ in range(draws)]
+    keep = []
+    for doc in docs:
+        words = np.append(doc[:, 0], -1).astype(np.uint64)
+        pairs = mix(mix(words[:-1]) + words[1:])
+        least = [int(mix(pairs ^ np.uint64(k + 1)).min(initial=2**64 - 1)) for k in range(draws)]
+        keep.append(sum(x in s for x, s in zip(least, seen)) < 2)
+        for x, s in zip(least, seen):
+            s.add(x)
+    return np.array(keep, bool)
+
+
+def _joined(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All documents' words one after the other, parted by empty words, and where each starts."""
+    lengths = np.array([len(d) + max(WIDTHS) - 1 for d in docs])
+    first = np.cumsum(lengths) - lengths
+    words = np.zeros((lengths.sum(), len(TABLE_BITS)), np.float32)
+    for doc, at in zip(docs, first):
+        words[at: at + len(doc)] = doc
+    return words, first
 
 
 @dataclass
@@ -71,7 +103,6 @@ class TextConvolution:
     filters: list[np.ndarray]
     bias: list[np.ndarray]
     top: np.ndarray
-    slope: float = 1.0
     shift: float = 0.0
 
     @classmethod
@@ -82,46 +113,62 @@ class TextConvolution:
                    [np.full(FILTERS, -0.5) for _ in WIDTHS],
                    np.append(draw.normal(0.3, 0.1, len(WIDTHS) * FILTERS), -1.0))
 
-    def pool(self, words: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Highest response of each filter, and the words that gave it."""
-        highest, inputs = [], []
+    def _responses(self, words: np.ndarray) -> Iterator[np.ndarray]:
+        """Per width, each filter's response at each word."""
+        size = words.shape[1]
         for width, weights, bias in zip(WIDTHS, self.filters, self.bias):
-            padded = np.concatenate((words, np.zeros((width, words.shape[1]), words.dtype)))
-            n = len(padded) - width + 1
-            size = words.shape[1]
-            response = sum(padded[i: i + n] @ weights[i * size: (i + 1) * size] for i in range(width)) + bias
-            at = response.argmax(axis=0)
-            highest.append(response[at, np.arange(FILTERS)])
-            inputs.append(np.stack([padded[a: a + width].ravel() for a in at], axis=1))
-        return np.maximum(np.concatenate(highest), 0), inputs
-
-    def log_odds(self, words: np.ndarray) -> float:
-        pooled, _ = self.pool(words)
-        return float(self.slope * (pooled @ self.top[:-1] + self.top[-1]) + self.shift)
-
-    def train(self, docs: list[np.ndarray], labels: np.ndarray, rate: float = 0.02) -> None:
-        """Gradient steps on one document at a time, both classes weighing the same."""
+            response = words @ weights[:size] + bias
+            for i in range(1, width):
+                response[:-i] += words[i:] @ weights[i * size: (i + 1) * size]
+            yield response
+
+    def log_odds(self, doc: np.ndarray) -> float:
+        words, _ = _joined([doc])
+        pooled = np.concatenate([r.max(axis=0) for r in self._responses(words)])
+        return float(np.maximum(pooled, 0) @ self.top[:-1] + self.top[-1] + self.shift)
+
+    def _gradients(self, docs: list[np.ndarray], labels: np.ndarray, weight: np.ndarray) -> list[np.ndarray]:
+        """Of the filters, their biases and the top layer, over one batch of documents."""
+        words, first = _joined(docs)
+        doc_of = np.repeat(np.arange(len(docs)), np.diff(np.append(first, len(words))))
+        pooled, places = [], []
+        for response in self._responses(words):
+            highest = np.maximum.reduceat(response, first, axis=0)
+            at = np.where(response == highest[doc_of], np.arange(len(words))[:, None], len(words))
+            places.append(np.minimum.reduceat(at, first, axis=0))
+            pooled.append(highest)
+        active = np.maximum(np.concatenate(pooled, axis=1), 0)
+        odds = np.clip(active @ self.top[:-1] + self.top[-1], -30, 30)
+        error = weight * (1 / (1 + np.exp(-odds)) - labels) / len(docs)
+        back = np.split(error[:, None] * self.top[:-1] * (active > 0), len(WIDTHS), axis=1)
+        padded = np.concatenate((words, np.zeros((max(WIDTHS), words.shape[1]), words.dtype)))
+        filters = [np.concatenate([np.einsum("dfs,df->sf", padded[at + i], part) for i in range(width)])
+                   for width, at, part in zip(WIDTHS, places, back)]
+        return [*filters, *(part.sum(axis=0) for part in back), np.append(error @ active, error.sum())]
+
+    def train(self, docs: list[np.ndarray], labels: np.ndarray, rate: float = 0.01) -> None:
+        """Steps of Adam over small batches, both classes weighing the same."""
         draw = np.random.default_rng(11)
-        weight = np.where(labels == 1, 0.5 / max(labels.mean(), 1e-6), 0.5 / max(1 - labels.mean(), 1e-6))
+        weight = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
+        weights = [*self.filters, *self.bias, self.top]
+        mean, square = ([np.zeros_like(w) for w in weights] for _ in range(2))
+        step = 0
         for epoch in range(EPOCHS):
-            step = rate / (1 + epoch / 3)
-            for i in draw.permutation(len(docs)):
-                pooled, inputs = self.pool(docs[i])
-                odds = np.clip(pooled @ self.top[:-1] + self.top[-1], -30, 30)
-                error = float(np.clip(weight[i], 0, 5) * (1 / (1 + np.exp(-odds)) - labels[i]))
-                back = error * self.top[:-1] * (pooled > 0)
-                self.top -= step * error * np.append(pooled, 1)
-                for k, seen in enumerate(inputs):
-                    part = back[k * FILTERS: (k + 1) * FILTERS]
-                    self.filters[k] -= step * seen * part
-                    self.bias[k] -= step * part
+            order = draw.permutation(len(docs))
+            for start in range(0, len(order), BATCH):
+                some = order[start: start + BATCH]
+                step += 1
+                for w, g, m, s in zip(weights, self._gradients([docs[i] for i in some], labels[some], weight[some]),
+                                      mean, square):
+                    m += 0.1 * (g - m)
+                    s += 0.001 * (g * g - s)
+                    w -= (rate * (1 - epoch / EPOCHS) * m / (1 - 0.9 ** step)
+                          / (np.sqrt(s / (1 - 0.999 ** step)) + 1e-8))
 
 
 def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [np.unique(word_features(x), axis=0, return_index=True) for x in batch.column("text").to_pylist()]
-        # The first of each distinct word, in order: what max pooling can tell apart, but for word pairs.
-        docs = [f[0][np.argsort(f[1])].tobytes() for f in found]
+        docs = [word_features(x).tobytes() for x in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("label"), batch.column("lang"), pa.array(docs, pa.binary())],
                                          ["label", "lang", "words"])
 
@@ -130,15 +177,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[TextConvolution,
     """The network, its embedding tables, and the score that parts the classes best in each language.
 
     Learns from a bounded sample of labelled documents; executors send the hashed
-    distinct words of its texts. None if a class has no documents.
+    words of its texts, in order. None if a class has no documents.
     """
     rows = (labelled_sample(docs.select("doc_id", "text", "lang"), labels, "toxic", LABELLED)
             .orderBy(F.xxhash64("doc_id"))
             .mapInArrow(_feature_rows, "label int, lang string, words binary").collect())
+    words = [np.frombuffer(r["words"], np.int32).reshape(-1, len(TABLE_BITS)) for r in rows]
+    single = first_of_copies(words)
+    rows, words = ([x for x, keep in zip(xs, single) if keep] for xs in (rows, words))
     y = np.array([r["label"] for r in rows])
     if not {0, 1} <= set(y.tolist()):
         return None
-    words = [np.frombuffer(r["words"], np.int32).reshape(-1, len(TABLE_BITS)) for r in rows]
     fold = np.arange(len(y)) % FOLDS
     seen: list[np.ndarray] = [np.zeros((0, 3))] * len(y)
     for k in range(FOLDS):
