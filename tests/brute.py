@@ -641,3 +641,58 @@ def store_lookup(root: str) -> pd.DataFrame:
     rows = [(w, w in best, *((best[w][2], best[w][0], best[w][1]) if w in best else (None,) * 3))
             for w in ("a", "The", "to", "TO", "afa", "faf")]
     return pd.DataFrame(rows, columns=["word", "found", "count", "batch_time", "written_at"])
+
+
+def line_templates(root: str) -> pd.DataFrame:
+    r = records(root)
+    lines = defaultdict(list)
+    for topic, value in zip(r.topic, r.value):
+        if value is not None:
+            lines[topic].append(re.findall("[^ \t\r\n]+", decode(value)))
+    rows = Counter()
+    for topic, found in lines.items():
+        seen = Counter(x for tokens in found for x in enumerate(tokens))
+        for tokens in found:
+            shown = []
+            in_field = False
+            for x in enumerate(tokens):
+                constant = seen[x] * 10 >= len(found)
+                if constant or not in_field:
+                    shown.append(x[1] if constant else "*")
+                in_field = not constant
+            rows[topic, " ".join(shown)] += 1
+    return pd.DataFrame([(*k, n) for k, n in rows.items()], columns=["topic", "template", "lines"])
+
+
+def message_schema(root: str) -> pd.DataFrame:
+    def refuse(name):
+        raise ValueError(name)
+
+    topics = load(root, "topics")
+    wanted = set(topics.topic[topics.payload_format == "json"])
+    names = {str: "string", bool: "boolean", list: "array", dict: "object", type(None): "null", int: "integer", float: "decimal"}
+    r = records(root)
+    found = defaultdict(list)
+    for topic, value, at in zip(r.topic, r.value, r.log_append_time):
+        if topic in wanted and value is not None:
+            try:
+                doc = json.loads(bytes(value).removeprefix(b"\xef\xbb\xbf").decode("utf-8"), parse_constant=refuse)
+            except ValueError:
+                continue
+            for field, x in doc.items() if isinstance(doc, dict) else ():
+                found[topic, field, names[type(x)]].append(at)
+    return pd.DataFrame([(*k, len(x), min(x), max(x)) for k, x in found.items()],
+                        columns=["topic", "field", "type", "messages", "first_append", "last_append"])
+
+
+def latest_messages(root: str) -> pd.DataFrame:
+    r = records(root)
+    best = {}
+    for topic, key, value, partition, offset, at in zip(r.topic, r.key, r.value, r.partition, r.offset, r.log_append_time):
+        if key is not None:
+            name = (topic, bytes(key).hex().upper())
+            if name not in best or (at, partition, offset) > best[name][0]:
+                best[name] = ((at, partition, offset), value)
+    return pd.DataFrame([(*name, bytes(value).hex().upper(), partition, offset, at)
+                         for name, ((at, partition, offset), value) in best.items() if value is not None],
+                        columns=["topic", "key_hex", "value_hex", "partition", "offset", "log_append_time"])

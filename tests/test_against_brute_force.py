@@ -51,6 +51,9 @@ CASES = {
     "range_word_counts": (payloads.range_word_counts, brute.range_word_counts),
     "keyword_watchlist": (topic_audit.keyword_watchlist, brute.keyword_watchlist),
     "key_sessions": (topic_audit.key_sessions, brute.key_sessions),
+    "line_templates": (messages.line_templates, brute.line_templates),
+    "message_schema": (messages.message_schema, brute.message_schema),
+    "latest_messages": (streams.latest_messages, brute.latest_messages),
     "store_lookup": (store.store_lookup, brute.store_lookup),
     "stream_resume_word_store": (streams.stream_resume_word_store, brute.stream_resume_word_store),
 }

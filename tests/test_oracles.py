@@ -36,6 +36,8 @@ ORACLES = {
     "line_frequency": (files.line_frequency, files.LINE_FREQUENCY_SQL),
     "keyword_lines": (files.keyword_lines, files.KEYWORD_LINES_SQL),
     "file_line_stats": (files.file_line_stats, files.FILE_LINE_STATS_SQL),
+    "word_phrases": (files.word_phrases, files.WORD_PHRASES_SQL),
+    "file_key_terms": (files.file_key_terms, files.FILE_KEY_TERMS_SQL),
     "offset_ledger": (ledger.offset_ledger, ledger.OFFSET_LEDGER_SQL),
     "commit_markers": (ledger.commit_markers, ledger.COMMIT_MARKERS_SQL),
     "uncommitted_batches": (ledger.uncommitted_batches, ledger.UNCOMMITTED_BATCHES_SQL),

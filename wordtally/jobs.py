@@ -45,6 +45,8 @@ JOBS: dict[str, Job] = {
     "key_sessions": topic_audit.key_sessions,
     "message_text_word_count": messages.message_text_word_count,
     "word_bursts": messages.word_bursts,
+    "line_templates": messages.line_templates,
+    "message_schema": messages.message_schema,
     "text_lines": files.text_lines_of_files,
     "normalize_text": files.normalize_text,
     "split_tokens": files.split_tokens,
@@ -56,6 +58,8 @@ JOBS: dict[str, Job] = {
     "keyword_lines": files.keyword_lines,
     "file_line_stats": files.file_line_stats,
     "file_word_store": files.file_word_store,
+    "word_phrases": files.word_phrases,
+    "file_key_terms": files.file_key_terms,
     "offset_ledger": ledger.offset_ledger,
     "offset_ledger_json": ledger.offset_ledger_json,
     "ledger_ranges": ledger.ledger_ranges,
@@ -91,5 +95,6 @@ JOBS: dict[str, Job] = {
     "stream_restart_own_ledger": streams.stream_restart_own_ledger,
     "ledger_roundtrip": streams.ledger_roundtrip,
     "hourly_top_words": streams.hourly_top_words,
+    "latest_messages": streams.latest_messages,
     "event_time_word_count": streams.event_time_word_count,
 }

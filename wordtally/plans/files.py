@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.records import json_key, protobuf_bytes, record_json, record_key, to_int32
 from ..functions.text import (contains_keyword, normalize_ascii, split_at_spaces,
                               strip_one_cr, word_occurrences)
+from ..operators.phrases import key_terms, neighbour_counts, phrases
 from ..operators.words import count_words, explode_words
 from ..session import new_run_dir
 from ..sources.text_files import file_lines, read_text_files, text_lines
@@ -67,6 +68,26 @@ SELECT path, count(*)::BIGINT AS lines,
        count(*) FILTER (WHERE contains(lower(line), 'error'))::BIGINT AS error_lines
 FROM l GROUP BY path"""
 
+WORD_PHRASES_SQL = """
+WITH l AS (SELECT regexp_extract_all(line, '[A-Za-z0-9]+') AS w FROM file_lines),
+p AS (SELECT w[i] AS first, w[i + 1] AS second FROM l, range(1, len(w)) r(i)),
+c AS (SELECT first, second, count(*)::DOUBLE AS k FROM p GROUP BY ALL),
+t AS (SELECT *, sum(k) OVER (PARTITION BY first) AS a, sum(k) OVER (PARTITION BY second) AS b,
+             sum(k) OVER () AS n FROM c),
+o AS (SELECT *, [k, a - k, b - k, n - a - b + k] AS seen,
+             [a * b / n, a * (n - b) / n, (n - a) * b / n, (n - a) * (n - b) / n] AS expected FROM t),
+s AS (SELECT *, 2 * list_sum([CASE WHEN seen[i] > 0 THEN seen[i] * ln(seen[i] / expected[i]) ELSE 0 END
+                              FOR i IN [1, 2, 3, 4]]) AS score FROM o)
+SELECT first, second, k::BIGINT AS "count", score FROM s WHERE k >= 5 AND k * n > a * b AND score >= 10.83"""
+
+FILE_KEY_TERMS_SQL = """
+WITH w AS (SELECT path, unnest(regexp_extract_all(line, '[A-Za-z0-9]+')) AS word FROM file_lines),
+c AS (SELECT path, word, count(*) AS "count" FROM w GROUP BY ALL),
+s AS (SELECT *, round("count" * ln((SELECT count(DISTINCT path) FROM file_lines)
+                                   / count(*) OVER (PARTITION BY word)), 6) AS score FROM c),
+r AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS rank FROM s WHERE score > 0)
+SELECT path, rank::INTEGER AS rank, word, "count"::BIGINT AS "count", score FROM r WHERE rank <= 10"""
+
 
 def text_lines_of_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per line, at most one trailing carriage return removed."""
@@ -136,6 +157,17 @@ def file_line_stats(spark: SparkSession, root: str, keyword: str = "error") -> D
         F.count_if(contains_keyword("line", keyword)).alias("error_lines"))
 
 
+def word_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Neighbouring words that occur together more often than chance explains."""
+    return phrases(neighbour_counts(file_lines(spark, root), "line"))
+
+
+def file_key_terms(spark: SparkSession, root: str) -> DataFrame:
+    """The ten words that set each file apart from the other files."""
+    lines = file_lines(spark, root)
+    return key_terms(count_words(explode_words(lines, "line", "path"), "path"), lines, "path")
+
+
 def word_store_entries(lines: DataFrame, folder: str = "folder", name: str = "readme") -> DataFrame:
     """Word counts of ``lines`` with their protobuf and JSON store entries.
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.clock import HOUR_US, hour_start
-from ..functions.messages import with_message_texts
+from ..functions.messages import fields_of_messages, with_message_texts
+from ..functions.text import decode_utf8
+from ..operators import templates
 from ..operators.words import count_words, explode_words, payload_words
 from ..session import new_run_dir
 from ..sources.tables import TOPICS, read_table
@@ -68,3 +72,17 @@ def word_bursts(spark: SparkSession, root: str, min_count: int = 10, factor: int
             .where((F.col("count") >= min_count) & (F.col("count") * 24 >= F.col("previous") * factor)
                    & (F.unix_micros("hour_start") >= first + 24 * HOUR_US))
             .withColumn("ratio", F.when(F.col("previous") > 0, F.col("count") / (F.col("previous") / 24))))
+
+
+def line_templates(spark: SparkSession, root: str, share: str = "0.1") -> DataFrame:
+    """Recurring shapes of each topic's lines; a token is part of the shape if ``share`` of the lines have it there."""
+    lines = records(spark, root, "value").where("value is not null").select("topic", decode_utf8("value").alias("line"))
+    return templates.line_templates(lines, "topic", "line", Decimal(share))
+
+
+def message_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and types of the JSON messages of each topic: how many messages have them, first and last arrival."""
+    json_topics = read_table(spark, root, TOPICS).where("payload_format = 'json'").select("topic")
+    found = fields_of_messages(records(spark, root, "value", "log_append_time").join(json_topics, "topic", "left_semi"))
+    return found.groupBy("topic", "field", "type").agg(
+        F.count("*").alias("messages"), F.min("log_append_time").alias("first_append"), F.max("log_append_time").alias("last_append"))

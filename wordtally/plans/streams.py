@@ -28,6 +28,7 @@ from ..session import new_run_dir
 from ..sources.tables import CHECKPOINTS, COMMIT_LOG, STORED_WORDS, read_table
 from ..sources.topics import (RECORD_ID, distinct_records, from_positions, landed_records_path,
                               read_landed_stream, records, subscribed_topics, topic_records)
+from ..streaming.latest import LatestMessages
 from ..streaming.per_batch import PerBatchJob
 from ..streaming.word_store import WordStoreJob
 from .payloads import WORDS_OF_VALUE_SQL
@@ -200,3 +201,11 @@ def event_time_word_count(spark: SparkSession, root: str, delay_ms: int = 600_00
     pass by ``operators.event_time.watermarked_window_counts``.
     """
     return watermarked_window_counts(topic_records(spark, root), delay_ms)
+
+
+def latest_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The latest message per topic and key, kept from the stream; a message without value deletes its key."""
+    job = LatestMessages(new_run_dir(spark, "latest_messages"))
+    job.run_available(_landed_stream(spark, root))
+    return job.current(spark).select("topic", F.hex("key").alias("key_hex"), F.hex("value").alias("value_hex"),
+                                     "partition", "offset", "log_append_time")
