@@ -169,6 +169,15 @@ def test_toxicity_of_held_out_documents(spark):
     assert toxicity.score_toxicity(docs.limit(0), labels).count() == 0
 
 
+def test_copies_are_learned_from_once():
+    draw = random.Random(4)
+    texts = [" ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(20)]
+    near = [text.rsplit(" ", 3)[0] + " x y z" for text in texts]
+    kept = toxicity.first_of_copies([toxicity.word_features(t) for t in [*texts, *texts, *near, "", None]])
+    assert kept[:20].all() and not kept[20:40].any() and kept[40:60].sum() <= 2
+    assert kept[60] and not kept[61]
+
+
 # --- all stages -------------------------------------------------------------
 
 def test_pipeline_over_stored_tables(spark):
