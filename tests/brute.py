@@ -531,6 +531,38 @@ def store_backfill(root: str, day: str = "2026-03-04") -> pd.DataFrame:
                         columns=["word", "count", "batch_time", "rerun"])
 
 
+def store_write_repair(root: str) -> pd.DataFrame:
+    log = load(root, "commit_log")
+    commits = set(zip(log.topic, log.batch_time))
+    ranges = defaultdict(set)
+    for batch, _, (topic, partition, start, end) in _row_elements(root):
+        if (topic, batch) in commits:
+            ranges[topic, partition].add((batch, start, end))
+    counts = Counter()
+    for r in records(root).itertuples(index=False):
+        for batch in {b for b, start, end in ranges[r.topic, r.partition] if start <= r.offset < end}:
+            counts.update((batch, w) for w in words_of(r.value))
+    stored = load(root, "stored_words")
+    written = set(zip(stored.batch_time, stored.word))
+    return pd.DataFrame([(b, w, n) for (b, w), n in counts.items() if (b, w) not in written],
+                        columns=["batch_time", "word", "count"])
+
+
+def account_erasure(root: str) -> pd.DataFrame:
+    def entries(recs):
+        found = {}
+        for batch, words in batch_counts(recs).items():
+            for word, n in words.items():
+                found[word] = max(found.get(word, (0, 0)), (batch, n))
+        return found
+
+    everything = records(root)
+    before = entries(everything)
+    after = entries(everything[[k is None or not bytes(k).endswith(b"0") for k in everything.key]])
+    rows = [(w, n, b, *reversed(after.get(w, (None, None)))) for w, (b, n) in before.items() if after.get(w) != (b, n)]
+    return pd.DataFrame(rows, columns=["word", "old_count", "old_batch_time", "count", "batch_time"], dtype=object)
+
+
 def topic_archive(root: str) -> pd.DataFrame:
     days = defaultdict(list)
     for r in records(root).itertuples(index=False):

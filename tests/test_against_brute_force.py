@@ -34,6 +34,8 @@ CASES = {
     "keyed_upsert": (store.keyed_upsert, brute.keyed_upsert),
     "store_snapshot": (store.store_snapshot, brute.store_snapshot),
     "store_backfill": (store.store_backfill, brute.store_backfill),
+    "store_write_repair": (store.store_write_repair, brute.store_write_repair),
+    "account_erasure": (store.account_erasure, brute.account_erasure),
     "topic_archive": (topic_audit.topic_archive, brute.topic_archive),
     "message_text_word_count": (messages.message_text_word_count, brute.message_text_word_count),
     "ledger_roundtrip": (streams.ledger_roundtrip, brute.ledger_roundtrip),

@@ -77,3 +77,22 @@ def test_words_of_a_text_folder(spark, scratch):
     got = {(os.path.basename(r.path), r.word, r["count"]) for r in text_folder_word_count(spark, scratch).collect()}
     assert got == {("a.txt", "one", 1), ("a.txt", "two", 2), ("a.txt", "three", 1), ("b.txt", "caf", 1), ("b.txt", "one", 1)}
     assert text_folder_word_count(spark, os.path.join(scratch, "a.txt")).count() == 3
+
+
+def test_a_repair_replaces_its_batches_as_a_whole(spark, scratch):
+    history = StoreHistory(scratch, earlier=written(spark, ("a", 1, 1), ("b", 5, 1)))
+    history.write(written(spark, ("a", 2, 2), ("c", 4, 2)), 0)
+    history.snapshot(spark, 0)
+    batches = spark.createDataFrame([(2,)], "batch_time long")
+    history.repairs.write(written(spark, ("b", 9, 2)), 1)
+    assert state(history.current(spark)) == {"a": (2, 2), "b": (5, 1), "c": (4, 2)}
+    history.replace(written(spark, ("b", 9, 2)), batches, 1)
+    repaired = {"a": (1, 1), "b": (9, 2)}
+    assert state(history.current(spark)) == repaired
+    with pytest.raises(ValueError):
+        history.replace(written(spark, ("b", 8, 2)), batches, 1)
+    history.replace(written(spark, ("b", 9, 2)), batches, 2)
+    assert state(history.current(spark)) == repaired
+    history.snapshot(spark, 2)
+    history.write(written(spark, ("c", 1, 3)), 3)
+    assert state(history.current(spark)) == repaired | {"c": (1, 3)}

@@ -82,6 +82,8 @@ JOBS: dict[str, Job] = {
     "keyed_upsert": store.keyed_upsert,
     "store_snapshot": store.store_snapshot,
     "store_backfill": store.store_backfill,
+    "store_write_repair": store.store_write_repair,
+    "account_erasure": store.account_erasure,
     "store_lookup": store.store_lookup,
     "batch_word_count": streams.batch_word_count,
     "batch_totals": streams.batch_totals,

@@ -16,6 +16,9 @@ from ..functions.offsets import is_json_array, parse_ranges, usable_ranges
 
 RANGE_COLUMNS = ["batch_time", "topic", "partition", "from_offset", "until_offset"]
 
+# Records and ranges meet by blocks of 2**12 offsets.
+BLOCK_BITS = 12
+
 
 def ranges_of_records(recs: DataFrame) -> DataFrame:
     """Per batch, topic and partition: least offset and greatest offset + 1.
@@ -86,6 +89,30 @@ def resume_positions(checkpoints: DataFrame, commit_log: DataFrame) -> DataFrame
             .groupBy("topic", "partition").agg(F.max("until_offset").alias("offset")))
 
 
+def committed_batch_ranges(checkpoints: DataFrame, commit_log: DataFrame) -> DataFrame:
+    """Distinct ranges of every batch that was committed for the range's topic."""
+    commits = commit_log.select("topic", "batch_time").distinct()
+    return ledger_ranges(checkpoints).join(commits, ["topic", "batch_time"], "left_semi")
+
+
+def records_in_ranges(recs: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each record with the ``batch_time`` of each range that holds it.
+
+    Records meet only the ranges that touch their block of offsets, so a busy partition is
+    spread over many keys. Ranges are first cut to the offsets that the partition has.
+    """
+    block = F.shiftright("offset", BLOCK_BITS)
+    ends = recs.groupBy("topic", "partition").agg(F.min("offset").alias("_first"), F.max("offset").alias("_last"))
+    cut = (ranges.join(ends, ["topic", "partition"])
+           .withColumn("from_offset", F.greatest("from_offset", "_first"))
+           .withColumn("until_offset", F.least("until_offset", F.col("_last") + 1))
+           .where("from_offset < until_offset"))
+    placed = cut.select(*RANGE_COLUMNS, F.explode(F.sequence(
+        F.shiftright("from_offset", BLOCK_BITS), F.shiftright(F.col("until_offset") - 1, BLOCK_BITS))).alias("_block"))
+    return (recs.withColumn("_block", block).join(placed, ["topic", "partition", "_block"])
+            .where("offset >= from_offset and offset < until_offset").drop("_block", "from_offset", "until_offset"))
+
+
 def quarantine_reasons(checkpoints: DataFrame) -> DataFrame:
     """checkpoints rows whose ranges cannot be used, one row per reason."""
     parsed = parse_ranges("ranges")

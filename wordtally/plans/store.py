@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.clock import DAY_US, batch_time_ms
-from ..functions.records import protobuf_bytes, record_json, to_int32
+from ..functions.records import protobuf_bytes
+from ..operators.ledger import committed_batch_ranges, records_in_ranges
 from ..operators.store import NEW, batch_word_counts, latest_stored_entries
 from ..operators.words import payload_words
 from ..session import new_run_dir
-from ..sources.tables import STORED_WORDS, TOPICS, read_table
-from ..sources.topics import records
+from ..sources.tables import CHECKPOINTS, COMMIT_LOG, STORED_WORDS, TOPICS, read_table
+from ..sources.topics import RECORD_ID, distinct_records, records, topic_records
 from ..streaming.lookup import WordLookup
-from ..streaming.snapshots import StoreHistory
+from ..streaming.snapshots import StoreHistory, history_entries
 from ..streaming.word_store import WordStoreJob, store_rows
 
 SUM_BY_KEY_SQL = """
@@ -107,17 +108,60 @@ def store_backfill(spark: SparkSession, root: str, day: str = "2026-03-04") -> D
     subscribed = read_table(spark, root, TOPICS).where("subscribed").select("topic")
     recs = records(spark, root, "value", batch_time_ms("log_append_time").alias("batch_time")).where(of_day)
     counts = batch_word_counts(payload_words(recs.join(subscribed, "topic", "left_semi"), "batch_time"))
-    entries = counts.select("word", to_int32("count").alias("count"), "batch_time",
-                            F.current_timestamp().alias("written_at"))
-    path = new_run_dir(spark, "store_backfill")
-    entries.select("*", protobuf_bytes("word", "count").alias("record"),
-                   record_json("word", "count").alias("record_json")).write.parquet(path)
-    kept = _stored(spark, root).where(~of_day).withColumn("rerun", F.lit(False))
-    rows = kept.unionByName(spark.read.parquet(path).withColumn("rerun", F.lit(True)))
-    latest = rows.groupBy("word").agg(F.max(F.struct("batch_time", "written_at", "count", "rerun")).alias("e"))
+    history = StoreHistory(new_run_dir(spark, "store_backfill"), earlier=_stored(spark, root))
+    history.replace(history_entries(counts), history.live_rows(spark).where(of_day), epoch=0)
+    order = F.struct("batch_time", "written_at", "count", (F.col("epoch") == 0).alias("rerun"))
+    latest = history.live_rows(spark).groupBy("word").agg(F.max(order).alias("e"))
     return latest.select("word", "e.count", "e.batch_time", "e.rerun")
 
 
+def store_write_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Word writes that committed batches lost, made again and returned.
+
+    A failed write doesn't stop a batch from being committed. The words of each committed batch are
+    counted again from the offset ranges in the ledger; those without an entry of that batch
+    are written with the batch's own time, so later entries still win.
+    """
+    committed = committed_batch_ranges(read_table(spark, root, CHECKPOINTS), read_table(spark, root, COMMIT_LOG))
+    recs = distinct_records(records_in_ranges(topic_records(spark, root).select(*RECORD_ID, "value"), committed),
+                            "batch_time", "value")
+    counts = batch_word_counts(payload_words(recs, "batch_time"))
+    history = StoreHistory(new_run_dir(spark, "store_write_repair"), earlier=_stored(spark, root))
+    lost = counts.join(history.live_rows(spark).select("batch_time", "word"), ["batch_time", "word"], "left_anti")
+    history.write(history_entries(lost), epoch=0)
+    return history.writes.read(spark).select("batch_time", "word", "count")
+
+
+def account_erasure(spark: SparkSession, root: str, accounts: DataFrame | None = None) -> DataFrame:
+    """Erase the messages of accounts and correct the word store that was counted from them.
+
+    ``accounts`` holds the message keys to erase in a column ``key``; by default all that end in
+    the character 0. A copy of the topics is written without their records. Batches that held such
+    records are counted again from the copy and replaced in the store. Returns the words whose entry
+    changes, before and after; a word that no remaining record has loses its entry.
+    """
+    folder = new_run_dir(spark, "account_erasure")
+    raw = topic_records(spark, root)
+    minute = batch_time_ms("log_append_time").alias("batch_time")
+    if accounts is None:
+        accounts = raw.where(F.endswith("key", F.lit(bytearray(b"0")))).select("key")
+    accounts = accounts.select("key").distinct()
+    history = StoreHistory(f"{folder}/store")
+    history.write(history_entries(new_batch_counts(spark, root)), epoch=0)
+
+    raw.join(accounts, "key", "left_anti").select(*raw.columns).write.parquet(f"{folder}/topic_records")
+    touched = raw.join(accounts, "key", "left_semi").select(minute).distinct()
+    kept = spark.read.schema(raw.schema).parquet(f"{folder}/topic_records")
+    again = distinct_records(kept.withColumn("batch_time", batch_time_ms("log_append_time"))
+                             .join(touched, "batch_time", "left_semi"), "value", "batch_time")
+    history.replace(history_entries(batch_word_counts(payload_words(again, "batch_time"))), touched, epoch=1)
+
+    before = history.current(spark, 0).select("word", F.col("count").alias("old_count"), F.col("batch_time").alias("old_batch_time"))
+    after = history.current(spark).select("word", "count", "batch_time")
+    same = F.col("count").eqNullSafe(F.col("old_count")) & F.col("batch_time").eqNullSafe(F.col("old_batch_time"))
+    return before.join(after, "word", "left").where(~same)
+
+
 def store_lookup(spark: SparkSession, root: str, words: tuple[str | None, ...] = ("a", "The", "to", "TO", "afa", "faf")) -> DataFrame:
     """The current entries of given words, read from a copy of the store laid out for lookups."""
     lookup = WordLookup(new_run_dir(spark, "store_lookup"))

@@ -47,16 +47,19 @@ class EpochTable:
         row = self.read(spark).agg(F.max("epoch").alias("m")).first()
         return None if row is None else row.m
 
-    def last_complete(self, spark: SparkSession, upto: int | None = None) -> int | None:
-        """The greatest epoch (up to ``upto``) whose write was finished, or None.
+    def complete_epochs(self, spark: SparkSession) -> list[int]:
+        """The epochs whose write was finished, in order.
 
         Spark marks a finished write with a ``_SUCCESS`` file, so a write that broke off is not seen.
         """
         jvm = spark.sparkContext._jvm
         pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path}/epoch=*/_SUCCESS")
         fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        found = [int(s.getPath().getParent().getName().split("=")[1]) for s in fs.globStatus(pattern) or []]
-        return max((e for e in found if upto is None or e <= upto), default=None)
+        return sorted(int(s.getPath().getParent().getName().split("=")[1]) for s in fs.globStatus(pattern) or [])
+
+    def last_complete(self, spark: SparkSession, upto: int | None = None) -> int | None:
+        """The greatest epoch (up to ``upto``) whose write was finished, or None."""
+        return max((e for e in self.complete_epochs(spark) if upto is None or e <= upto), default=None)
 
     def latest_per(self, spark: SparkSession, *keys: str) -> DataFrame:
         """Rows of the latest epoch that wrote each key; earlier writes are replaced."""
