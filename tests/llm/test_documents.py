@@ -218,6 +218,15 @@ def test_questions_are_found_with_other_values(spark):
     assert leaks(spark, texts) == {(1, 1), (3, 1), (None, 1)}
 
 
+def test_names_that_start_sentences_can_change(spark):
+    asked = "Tom has 5 apples. Mary gives him 3 more apples. Tom then eats 2 of them. How many apples are left?"
+    changed = asked.replace("Tom", "Sam").replace("Mary", "Nina").replace("5", "9").replace("3", "4")
+    items = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    texts = [asked, changed, "Solve this.\n" + changed + "\nThen rest.", "Tom has 5 dogs. Mary walks them. How many apples are left?"]
+    found = decontamination.find_leaks(table(spark, [(i, t, "a") for i, t in enumerate(texts)]), items).collect()
+    assert {r.doc_id for r in found} == {0, 1, 2}
+
+
 def test_short_questions_and_sums_are_found(spark):
     asked = ["Who wrote Hamlet?", "What is 12 + 7 * 3 - 4 + 18 / 6 - 5 + 2?"]
     items = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")

@@ -79,6 +79,16 @@ def test_text_after_stray_quotes_stays(tag):
     assert [b.text for b in found] == ["One.", "It's two."]
 
 
+def test_every_word_and_level_counts():
+    def features(page):
+        return main_text.block_features(main_text.page_blocks(page)[0]).tolist()
+    words, deep = "word " * 40, "<div class='a b c d e f g h i'>" * 70
+    assert features(f"<p>{words}one") != features(f"<p>{words}two")
+    assert features(f"<nav>{deep}text") != features(f"<main>{deep}text")
+    assert features(f"<div class='{'x ' * 20}menu'>text") != features(f"<div class='{'x ' * 20}story'>text")
+    assert [b.text for b in main_text.page_blocks(f"<p>One.</p><nav>{deep}x</nav><p>Two.")] == ["One.", "x", "Two."]
+
+
 def test_blocks_of_unseen_layouts():
     labeller, draw = main_text.trained_labeller(), np.random.default_rng(4711)
     right = kept = wanted = 0

@@ -35,8 +35,8 @@ MARK = "\u0002"
 def marked_words(text: Column) -> Column:
     """Lower-case words of a text; a placeholder is a mark, its type (n, u or p) and the value."""
     marked = F.translate(text, MARK, " ")
-    # A capitalised word within a sentence is a name.
-    marked = F.regexp_replace(marked, r"(\p{Lu}(?<=[\p{L}\p{N},;] .)\p{Ll}+)(?!\p{L})", f"{MARK}p$1")
+    # Any capitalised word may be a name, also the first of a sentence; the values tell later.
+    marked = F.regexp_replace(marked, r"(?<![\p{L}\p{N}])(\p{Lu}\p{Ll}+)(?!\p{L})", f"{MARK}p$1")
     marked = F.regexp_replace(marked, r"\d+(?:[.,:/]\d+)*+", f"{MARK}n$0")
     marked = F.regexp_replace(marked, rf"{MARK}(n[\d.,:/]+) ?((?i:{'|'.join(UNITS)}))(?!\p{{L}})", f"{MARK}$1 {MARK}u$2")
     return F.regexp_extract_all(F.lower(marked), F.lit(rf"{MARK}\S*[\p{{L}}\p{{N}}%]|[\p{{L}}\p{{N}}]+"), F.lit(0))

@@ -43,14 +43,64 @@ INPUT = PATH_SIZE + WORD_SIZE + FORM_SIZE
 UNITS = 16
 # Blocks count as the article's from these log-odds on: to lose a paragraph is worse
 # than to keep a stray line.
-LEAST_ODDS = -1.0
+LEAST_ODDS = -2.0
+
+
+@lru_cache(1 << 16)
+def _place(kind: str, name: str, size: int) -> tuple[int, float]:
+    code = zlib.crc32(f"{kind}:{name}".encode())
+    return code % size, 1.0 if code >> 16 & 1 else -1.0
+
+
+@lru_cache(1 << 16)
+def _word_place(word: str) -> tuple[int, float]:
+    return _place("word", word.lower(), WORD_SIZE)
+
+
+@dataclass
+class Level:
+    """An open tag with the hashed names of all levels down to it."""
+
+    tag: str
+    names: np.ndarray
+    count: int
+
+    def below(self, tag: str, names: list[str]) -> Level:
+        if tag in _INLINE:
+            return Level(tag, self.names, self.count)
+        total = self.names.copy()
+        for name in (tag, *names):
+            place, sign = _place("path", name, PATH_SIZE)
+            total[place] += sign
+        return Level(tag, total, self.count + 1 + len(names))
+
+
+class OpenTags:
+    """The open tags of a page; closing and looking up one takes no longer on deep pages."""
+
+    def __init__(self):
+        self.levels = [Level("", np.zeros(PATH_SIZE, np.float32), 0)]
+        self.places: dict[str, list[int]] = {}
+
+    def open(self, tag: str, names: list[str] = ()) -> None:
+        self.places.setdefault(tag, []).append(len(self.levels))
+        self.levels.append(self.levels[-1].below(tag, names))
+
+    def last(self, *tags: str) -> int:
+        """Place of the innermost of these tags, 0 if none is open."""
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=0)
+
+    def close_from(self, place: int) -> None:
+        while len(self.levels) > place:
+            self.places[self.levels.pop().tag].pop()
 
 
 @dataclass
 class Block:
-    """A run of text without a block tag in it, the tags and names around it, and its linked characters."""
+    """A run of text without a block tag in it, the level it lies in, and its linked characters."""
 
-    path: tuple[str, ...]
+    around: Level
+    in_paragraph: bool
     text: str
     linked: int = 0
 
@@ -58,88 +108,83 @@ class Block:
 def page_blocks(page: str) -> list[Block]:
     """The page's text blocks in order; scripts, styles, comments and form fields have none."""
     blocks: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    tags = OpenTags()
     parts: list[str] = []
-    links = linked = at = 0
-    hidden = -1  # place in the stack of the tag that hides the text
+    linked = at = 0
+    hidden = 0  # place of the tag that hides the text
 
     def end_block() -> None:
         nonlocal linked
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
-        if text and not any(tag in ("head", "title") for tag, _ in stack):
-            path = tuple(x for tag, names in stack if tag not in _INLINE for x in (tag, *names))
-            blocks.append(Block(path, text, linked))
+        if text and not tags.last("head", "title"):
+            place = len(tags.levels) - 1
+            while tags.levels[place].tag in _INLINE:
+                place -= 1
+            blocks.append(Block(tags.levels[place], tags.levels[place].tag == "p", text, linked))
         parts.clear()
         linked = 0
 
     for found in _TAG.finditer(page):
         piece = page[at: found.start()]
         at = found.end()
-        if piece and hidden < 0:
+        if piece and not hidden:
             parts.append(piece)
-            linked += len(piece) if links else 0
+            linked += len(piece) if tags.last("a") else 0
         tag = (found[3] or "").lower()
         if not tag:
             continue
         if tag == "br":
             parts.append(" ")
             continue
-        if hidden >= 0 and not found[2] and tag in _BLOCKS and stack[hidden][0] in _WITHOUT_BLOCKS:
-            del stack[hidden:]
-            hidden = -1
-        if not found[2] and (hidden >= 0 or tag in _HIDDEN):
+        if hidden and not found[2] and tag in _BLOCKS and tags.levels[hidden].tag in _WITHOUT_BLOCKS:
+            tags.close_from(hidden)
+            hidden = 0
+        if not found[2] and (hidden or tag in _HIDDEN):
             if tag not in _VOID and not (found[4] or "").endswith("/"):
-                hidden = len(stack) if hidden < 0 else hidden
-                stack.append((tag, ()))
+                hidden = hidden or len(tags.levels)
+                tags.open(tag)
             continue
-        if hidden >= 0 and tag == stack[hidden][0]:
-            del stack[hidden:]
-            hidden = -1
+        if hidden and tag == tags.levels[hidden].tag:
+            tags.close_from(hidden)
+            hidden = 0
             continue
-        if hidden >= 0 and any(t == tag for t, _ in stack[max(hidden, len(stack) - 64):]):
-            while stack.pop()[0] != tag:
-                pass
+        if hidden and tags.last(tag) > hidden:
+            tags.close_from(tags.last(tag))
             continue
         if tag not in _INLINE:
             end_block()
         if found[2]:
-            if any(t == tag for t, _ in stack[-64:]):
-                while stack.pop()[0] != tag:
-                    pass
+            if tags.last(tag):
+                tags.close_from(tags.last(tag))
         elif tag not in _VOID:
             if tag not in _INLINE:
                 ended = _CLOSED_BY.get(tag, ())
-                while stack and (stack[-1][0] in _INLINE or stack[-1][0] in ended):
-                    stack.pop()
-            names = tuple(n.lower() for m in _NAMES.findall(found[4] or "") for n in re.split(r"[\s_-]+", "".join(m)) if n)
-            stack.append((tag, names[:8]))
-        hidden = hidden if hidden < len(stack) else -1
-        links = any(t == "a" for t, _ in stack[-8:])
-    if hidden < 0:
+                while tags.levels[-1].tag in _INLINE or tags.levels[-1].tag in ended:
+                    tags.close_from(len(tags.levels) - 1)
+            tags.open(tag, [n.lower() for m in _NAMES.findall(found[4] or "") for n in re.split(r"[\s_-]+", "".join(m)) if n])
+        hidden = hidden if hidden < len(tags.levels) else 0
+    if not hidden:
         parts.append(page[at:])
     end_block()
     return blocks
 
 
-@lru_cache(1 << 16)
-def _place(kind: str, name: str, size: int) -> tuple[int, float]:
-    code = zlib.crc32(f"{kind}:{name}".encode())
-    return code % size, 1.0 if code >> 16 & 1 else -1.0
-
-
 def block_features(block: Block) -> np.ndarray:
-    """Hashed tag path, hashed words, and the block's form."""
+    """Hashed names of all levels around the block, hashed words, and the block's form.
+
+    The sum over many names is scaled down by the root of their number, that over many words to a fixed length.
+    """
     x = np.zeros(INPUT, np.float32)
-    for name in block.path[-24:]:
-        place, sign = _place("path", name, PATH_SIZE)
-        x[place] += sign
+    x[:PATH_SIZE] = block.around.names * min(1, (24 / max(block.around.count, 1)) ** 0.5)
     words = block.text.split()
-    for word in words[:12]:
-        place, sign = _place("word", word.lower(), WORD_SIZE)
-        x[PATH_SIZE + place] += sign / 4
+    sums = [0.0] * WORD_SIZE
+    for place, sign in map(_word_place, words):
+        sums[place] += sign
+    length = sum(v * v for v in sums) ** 0.5
+    x[PATH_SIZE: PATH_SIZE + WORD_SIZE] = [v * min(0.25, 0.9 / max(length, 1)) for v in sums]
     n = len(block.text)
     x[-FORM_SIZE:] = (np.log1p(n) / 5, min(block.linked / n, 1), len(words) > 8, block.text[-1] in ".!?:;\"”»",
-                      n / max(len(words), 1) / 8, "©" in block.text, block.path[-1:] == ("p",), 1)
+                      n / max(len(words), 1) / 8, "©" in block.text, block.in_paragraph, 1)
     return np.clip(x, -2, 2)
 
 
