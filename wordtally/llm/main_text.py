@@ -41,20 +41,16 @@ _SPACE = re.compile(r"\s+")
 PATH_SIZE, WORD_SIZE, FORM_SIZE = 48, 16, 8
 INPUT = PATH_SIZE + WORD_SIZE + FORM_SIZE
 UNITS = 16
+_WORD_START = zlib.crc32(b"word:")
 # Blocks count as the article's from these log-odds on: to lose a paragraph is worse
 # than to keep a stray line.
 LEAST_ODDS = -2.0
 
 
 @lru_cache(1 << 16)
-def _place(kind: str, name: str, size: int) -> tuple[int, float]:
-    code = zlib.crc32(f"{kind}:{name}".encode())
-    return code % size, 1.0 if code >> 16 & 1 else -1.0
-
-
-@lru_cache(1 << 16)
-def _word_place(word: str) -> tuple[int, float]:
-    return _place("word", word.lower(), WORD_SIZE)
+def _level_place(name: str) -> tuple[int, float]:
+    code = zlib.crc32(f"path:{name}".encode())
+    return code % PATH_SIZE, 1.0 if code >> 16 & 1 else -1.0
 
 
 @dataclass
@@ -70,7 +66,7 @@ class Level:
             return Level(tag, self.names, self.count)
         total = self.names.copy()
         for name in (tag, *names):
-            place, sign = _place("path", name, PATH_SIZE)
+            place, sign = _level_place(name)
             total[place] += sign
         return Level(tag, total, self.count + 1 + len(names))
 
@@ -176,10 +172,11 @@ def block_features(block: Block) -> np.ndarray:
     """
     x = np.zeros(INPUT, np.float32)
     x[:PATH_SIZE] = block.around.names * min(1, (24 / max(block.around.count, 1)) ** 0.5)
-    words = block.text.split()
-    sums = [0.0] * WORD_SIZE
-    for place, sign in map(_word_place, words):
-        sums[place] += sign
+    words = block.text.lower().split()
+    sums = [0] * WORD_SIZE
+    for word in words:
+        code = zlib.crc32(word.encode(), _WORD_START)
+        sums[code % WORD_SIZE] += 1 if code >> 16 & 1 else -1
     length = sum(v * v for v in sums) ** 0.5
     x[PATH_SIZE: PATH_SIZE + WORD_SIZE] = [v * min(0.25, 0.9 / max(length, 1)) for v in sums]
     n = len(block.text)
