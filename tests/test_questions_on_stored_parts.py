@@ -69,6 +69,20 @@ def test_watch_list_in_several_passes(spark, monkeypatch):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_keywords_without_space_are_tested_on_distinct_pieces(spark):
+    lines = spark.createDataFrame([(1, "errors, errors, my errors terrors a b")], "id int, line string")
+    assert sorted(r.text for r in watchlist.pieces(lines, "id").collect()) == ["errors", "errors,", "terrors"]
+    found = watchlist.mentions(lines, spark.createDataFrame([("error",), ("my errors",)], "keyword string"), "id")
+    assert sorted(map(tuple, found.collect())) == [(1, "error"), (1, "my errors")]
+
+
+def test_time_blocks_are_counted_with_one_shuffle(spark):
+    counts = spark.createDataFrame([(60_000 * m, "a", 1) for m in range(70)] + [(0, "a", 4)], "batch_time long, word string, count long")
+    blocks = time_blocks.block_counts(counts)
+    assert {r.level: r["count"] for r in blocks.where("block = 0").collect()} == {0: 5, 1: 12, 2: 68, 3: 74, 4: 74, 5: 74}
+    assert blocks._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_lookup_reads_only_the_folders_of_its_words(spark, scratch):
     lookup = WordLookup(f"{scratch}/lookup")
     lookup.write(spark.range(5000).selectExpr("string(id) word", "int(id) count"))

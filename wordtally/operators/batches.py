@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from ..functions.clock import batch_time_ms
 from ..functions.text import contains_keyword, decode_utf8
-from ..sources.topics import distinct_records
+from ..sources.topics import RECORD_ID, distinct_records
 from .ranking import top_k_with_ties
 from .store import batch_word_counts
-from .words import payload_words
+from .words import count_words, payload_words
+
+# Records of a batch meet by stretches of 2**10 offsets.
+STRETCH_BITS = 10
 
 
 def batch_records(raw: DataFrame, *columns) -> DataFrame:
@@ -28,6 +31,17 @@ def batch_word_count(raw: DataFrame) -> DataFrame:
     return batch_word_counts(payload_words(batch_records(raw, "value"), "batch_time"))
 
 
+def partial_batch_counts(raw: DataFrame, parts: int, *keep: str) -> DataFrame:
+    """Counts per ``batch_time``, stretch of offsets, ``keep`` columns and word, still to be added up.
+
+    Records of a batch with neighbouring offsets are brought together, so their common words are
+    added up before anything else is shuffled, and a busy batch is still spread over many tasks.
+    """
+    near = raw.select(*RECORD_ID, "value", "batch_time", *keep, F.shiftright("offset", STRETCH_BITS).alias("stretch"))
+    recs = near.repartition(parts, "batch_time", "stretch").distinct()
+    return count_words(payload_words(recs, "batch_time", "stretch", *keep), "batch_time", "stretch", *keep)
+
+
 def batch_totals(raw: DataFrame) -> DataFrame:
     """Per batch: records, null payloads, word occurrences and distinct words."""
     recs = batch_records(raw, "value")

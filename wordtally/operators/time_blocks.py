@@ -15,13 +15,18 @@ LEVELS = 6
 MINUTE_MS = 60_000
 
 
-def block_counts(minute_counts: DataFrame) -> DataFrame:
-    """Counts per level, block and word from ``batch_time, word, count`` of single minutes."""
+def block_counts(minute_counts: DataFrame, parts: int = 8) -> DataFrame:
+    """Counts per level, block and word from ``batch_time, word, count`` of minutes or parts of them.
+
+    The counts are shuffled once, by word and largest block, which holds all smaller ones.
+    """
     minute = F.floor(F.col("batch_time") / MINUTE_MS).cast("long")
     blocks = F.transform(F.sequence(F.lit(0), F.lit(LEVELS - 1)), lambda i: F.struct(
-        i.alias("level"), F.floor(minute / F.pow(F.lit(float(BASE)), i)).cast("long").alias("block")))
-    return (minute_counts.select("word", "count", F.inline(blocks))
-            .groupBy("level", "block", "word").agg(F.sum("count").alias("count")))
+        i.alias("level"), F.floor(F.col("minute") / F.pow(F.lit(float(BASE)), i)).cast("long").alias("block")))
+    together = (minute_counts.select("word", "count", minute.alias("minute"))
+                .withColumn("largest", F.floor(F.col("minute") / BASE ** (LEVELS - 1))).repartition(parts, "largest", "word"))
+    return (together.select("largest", "word", "count", F.inline(blocks))
+            .groupBy("largest", "level", "block", "word").agg(F.sum("count").alias("count")).drop("largest"))
 
 
 def blocks_of_range(start: int, end: int) -> list[tuple[int, int]]:
