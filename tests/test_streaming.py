@@ -20,6 +20,7 @@ from wordtally.operators.store import batch_word_counts, merge_entries
 from wordtally.operators.words import payload_words
 from wordtally.sources.tables import TOPIC_RECORD_SCHEMA
 from wordtally.sources.topics import from_positions, read_landed_stream
+from wordtally.streaming.file_store import FileWordStoreJob, latest_file_entries, run_side_by_side, stored_counts
 from wordtally.streaming.per_batch import PerBatchJob
 from wordtally.streaming.runner import run_to_end
 from wordtally.streaming.stateful import (RUNNING_TOTALS_SCHEMA, WINDOW_COUNTS_SCHEMA, UpdateTableJob,
@@ -272,3 +273,21 @@ def test_stream_ledger_equals_offset_ledger(spark, sf001, scratch):
     assert written == expected
     commits = {(r.topic, r.batch_time) for r in job.commits.read(spark).collect()}
     assert commits == {(t, b) for b, t, *_ in expected}
+
+
+def test_folders_of_files_run_side_by_side(spark, scratch):
+    """Each file is a batch of its own; the latest file of all folders holding a word counts."""
+    files = {"a/1.txt": ("x x y", 10), "a/2.txt": ("x", 30), "b/1.txt": ("x x x y y", 20), "b/2.txt": ("z", 40)}
+    jobs = {}
+    for name, (text, seconds) in files.items():
+        path = os.path.join(scratch, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(text)
+        os.utime(path, (1_700_000_000 + seconds,) * 2)
+        jobs[os.path.dirname(path)] = FileWordStoreJob(os.path.join(scratch, "job-" + name[0]))
+    for _ in range(2):  # the second run finds nothing new
+        run_side_by_side(spark, jobs)
+        assert [job.store.complete_epochs(spark) for job in jobs.values()] == [[0, 1], [0, 1]]
+    found = {r.word: (r["count"], r.path[-7:]) for r in latest_file_entries(stored_counts(spark, list(jobs.values()))).collect()}
+    assert found == {"x": (1, "a/2.txt"), "y": (2, "b/1.txt"), "z": (1, "b/2.txt")}
